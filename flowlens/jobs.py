@@ -25,7 +25,7 @@ from flowlens.operators import windows as W
 from flowlens.plans import detection as D
 from flowlens.plans import training as TR
 from flowlens.schema import LINE_KEY, WINDOW_KEY
-from flowlens.session import job_dir
+from flowlens.session import job_dir, materialize
 from flowlens.sinks import gelf
 from flowlens.sources import capture as CAP
 from flowlens.sources import feature_csv as CSV
@@ -254,8 +254,10 @@ def parse_protocol_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _windows(spark: SparkSession, folder: str) -> DataFrame:
-    return FT.window_features(T.packet_log(spark, folder))
+def _windows(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    """Window features; ``reused`` checkpoints them for jobs that read them in several actions."""
+    windows = FT.window_features(T.packet_log(spark, folder))
+    return materialize(windows) if reused else windows
 
 
 def pad_protocol_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +273,7 @@ def protocol_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_protocols(spark: SparkSession, folder: str) -> DataFrame:
-    return E.one_hot_long(E.window_slots(_windows(spark, folder), WINDOW_KEY), WINDOW_KEY)
+    return E.one_hot_long(E.window_slots(_windows(spark, folder, reused=True), WINDOW_KEY), WINDOW_KEY)
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +328,7 @@ def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    return SC.union_by_name(_rows(spark, folder), _windows(spark, folder))
+    return SC.union_by_name(_rows(spark, folder), _windows(spark, folder, reused=True))
 
 
 def training_scale_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +352,7 @@ def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     names = D.Manifests.load(T.model_manifests(spark, folder))
-    return D.model_inputs(_windows(spark, folder), _rows(spark, folder), names)
+    return D.model_inputs(_windows(spark, folder, reused=True), _rows(spark, folder), names)
 
 
 # --- scoring and alerts ----------------------------------------------------------
@@ -358,7 +360,7 @@ def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     names = D.Manifests.load(T.model_manifests(spark, folder))
-    return D.score_inputs(D.model_inputs(_windows(spark, folder), _rows(spark, folder), names), names)
+    return D.score_inputs(D.model_inputs(_windows(spark, folder, reused=True), _rows(spark, folder), names), names)
 
 
 def score_multiclass(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,24 +70,21 @@ class Bounds:
 def fit_bounds(sources: list[DataFrame], names: list[str]) -> Bounds:
     """Fit min-max bounds of each input over the union of ``sources``.
 
-    Each source is a wide row set; one aggregate computes every minimum and
-    maximum, and only that single row comes back.
+    Each source is a wide row set. Inputs are exploded to ``(position,
+    value)`` rows and reduced with one grouped aggregate (partial per task,
+    one group per input), which keeps the plan small however many inputs a
+    manifest lists; only one row per input comes back.
     """
     unique = list(dict.fromkeys(names))
-    cols = [input_value(n).alias(f"x{i}") for i, n in enumerate(unique)]
+    values = F.posexplode(F.array(*[input_value(n) for n in unique]))
     union = None
     for df in sources:
-        part = df.select(*cols)
+        part = df.select(values.alias("j", "x"))
         union = part if union is None else union.unionByName(part)
-    aggs = [F.min(f"x{i}").alias(f"lo{i}") for i in range(len(unique))] + [
-        F.max(f"x{i}").alias(f"hi{i}") for i in range(len(unique))
-    ]
-    row = union.agg(*aggs).collect()[0]
-    return Bounds(
-        tuple(unique),
-        tuple(row[f"lo{i}"] for i in range(len(unique))),
-        tuple(row[f"hi{i}"] for i in range(len(unique))),
-    )
+    rows = {r.j: r for r in union.groupBy("j").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
+    lo = tuple(rows[j].lo if j in rows else None for j in range(len(unique)))
+    hi = tuple(rows[j].hi if j in rows else None for j in range(len(unique)))
+    return Bounds(tuple(unique), lo, hi)
 
 
 def to_float_vector(values: Column) -> Column:

@@ -23,6 +23,7 @@ from flowlens.operators import features as FT
 from flowlens.operators import packets as P
 from flowlens.operators import scoring as S
 from flowlens.schema import FEATURES, LINE_KEY, WINDOW_KEY
+from flowlens.session import materialize
 from flowlens.sources import feature_csv as CSV
 from flowlens.sources import manifests as M
 
@@ -108,7 +109,7 @@ def score_windows(
 ) -> DataFrame:
     """Scores of every window of a packet table, without alerts."""
     names = Manifests.load(manifests)
-    windows = FT.window_features(packets, opts)
+    windows = materialize(FT.window_features(packets, opts))
     inputs = model_inputs(windows, CSV.feature_rows(lines), names)
     return score_inputs(inputs, names, models)
 
@@ -233,7 +234,8 @@ def detect_threats(
         packets = packets.filter(F.col("capture_id").isin(*captures))
 
     opts = FeatureOptions(window_seconds=window_seconds)
-    windows = FT.window_features(packets, opts)
+    # read by the vocabulary report, the scaler fit and the scoring write
+    windows = materialize(FT.window_features(packets, opts))
     rows, quarantine = CSV.scan_feature_lines(lines)
     CSV.write_quarantine(quarantine, out.quarantine)
     names = Manifests.load(manifests)

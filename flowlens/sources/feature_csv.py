@@ -41,7 +41,11 @@ def _classified(lines: DataFrame) -> DataFrame:
         & ts.isNotNull()
         & number_ok
     )
-    return lines.select(*LINE_KEY, "line", _fields(F.col("line")).alias("fields")).select(
+    # The split is produced by a generator so that it runs once per line:
+    # filters cannot be pushed below a generator, so the validity tests read
+    # the split fields instead of each repeating the split.
+    split = lines.select(*LINE_KEY, "line", F.explode(F.array(_fields(F.col("line")))).alias("fields"))
+    return split.select(
         *LINE_KEY,
         "line",
         "fields",
