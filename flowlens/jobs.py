@@ -31,6 +31,7 @@ from flowlens.sources import capture as CAP
 from flowlens.sources import feature_csv as CSV
 from flowlens.sources import manifests as M
 from flowlens.sources import tables as T
+from flowlens.streaming import detection as SD
 from flowlens.streaming import features as SF
 
 
@@ -441,6 +442,19 @@ def streaming_window_features(spark: SparkSession, folder: str) -> DataFrame:
     return SF.run_window_volumes(spark, folder, job_dir(spark, "streaming_window_features", folder), "packet_log.parquet")
 
 
+def streaming_detect_threats(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of windows scored as the packet feed arrives, with scaling bounds fitted beforehand."""
+    return SD.run_detection_stream(
+        spark,
+        folder,
+        T.feature_csv(spark, folder),
+        T.model_manifests(spark, folder),
+        T.threat_classes(spark, folder),
+        job_dir(spark, "streaming_detect_threats", folder),
+        "packet_log.parquet",
+    )
+
+
 # --- training --------------------------------------------------------------------
 
 

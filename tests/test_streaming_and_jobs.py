@@ -139,3 +139,36 @@ def test_alert_sink_records(spark, sf0001):
     for r in recs:
         assert r.timestamp == (r.window_start - dt.datetime(1970, 1, 1)).total_seconds()
         assert (r.version, r.level) == ("1.1", 7)
+
+
+def test_streaming_window_state_finishes_to_batch_counts(spark, sf001):
+    from flowlens.streaming import detection as SD
+
+    packets = T.packet_log(spark, sf001)
+    finished = {(r.capture_id, r.window_start): r for r in SD.finish_windows(SD.protocol_window_state(packets)).collect()}
+    exact = {(r.capture_id, r.window_start): r for r in FT.window_numbers(packets).collect()}
+    lists = {(r.capture_id, r.window_start): r for r in FT.top_protocol_lists(FT.prepared_packets(packets)).collect()}
+    assert finished.keys() == exact.keys()
+    exact_columns = ["All_packets_count", "All_packets_sum", "Internal_packets_count", "Internal_packets_sum",
+                     "All_src_ports_count", "All_dst_ports_count", "ARP_count", "Internal_TCP_count", "SSH_count",
+                     "HTTP_5xx_count", "HTTP_4xx_count", "Other_HTTP_count", "Avg_packet_count_per_src_port"]
+    for k, r in finished.items():
+        for c in exact_columns:
+            assert r[c] == exact[k][c], (k, c)
+        for c in ("All_pairs_count", "All_src_add_count", "All_dst_add_count"):
+            assert abs(r[c] - exact[k][c]) <= 0.05 * exact[k][c], (k, c)
+        assert r.Top_5_protocols == lists[k].Top_5_protocols
+
+
+def test_streaming_detection_writes_each_window_once(spark, sf001):
+    from flowlens.streaming import detection as SD
+
+    feed = _split_feed(sf001, 4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    alerts = SD.run_detection_stream(
+        spark, feed, T.feature_csv(spark, sf001), T.model_manifests(spark, sf001), T.threat_classes(spark, sf001), out
+    ).collect()
+    keys = [(r.capture_id, r.window_start) for r in alerts]
+    assert len(keys) == len(set(keys)) > 0
+    assert {r.verdict for r in alerts} <= {"normal", "attack", "equivocal"}
+    assert all(r.class_message and r.binary_message for r in alerts)
