@@ -53,7 +53,9 @@ class FeatureOptions:
     behaviours of the original ingest, for reproducing older feature rows:
     dropping each capture's first packet, matching the destination against
     the prefix as a regular expression, and counting only HTTP codes written
-    as ``404.0``.
+    as ``404.0``. ``packets_unique`` declares that the input already holds
+    one row per packet (a landed packet table), which saves the
+    deduplication shuffle.
     """
 
     window_seconds: int = WINDOW_SECONDS
@@ -63,6 +65,7 @@ class FeatureOptions:
     skip_first: bool = False
     loose_dst: bool = False
     float_codes_only: bool = False
+    packets_unique: bool = False
 
 
 DEFAULT_OPTIONS = FeatureOptions()

@@ -28,7 +28,12 @@ from flowlens.schema import COUNT_FEATURES, FEATURES, TOP_LISTS, WINDOW_KEY
 
 def prepared_packets(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
     """Distinct packets with their window and internal flag."""
-    unique = P.skip_first_packet(packets) if opts.skip_first else P.distinct_packets(packets)
+    if opts.skip_first:
+        unique = P.skip_first_packet(packets)
+    elif opts.packets_unique:
+        unique = packets
+    else:
+        unique = P.distinct_packets(packets)
     return W.with_window(unique, opts.window_seconds).withColumn("internal", C.is_internal(opts.prefix, opts.loose_dst))
 
 

@@ -233,7 +233,7 @@ def detect_threats(
     if captures is not None:
         packets = packets.filter(F.col("capture_id").isin(*captures))
 
-    opts = FeatureOptions(window_seconds=window_seconds)
+    opts = FeatureOptions(window_seconds=window_seconds, packets_unique=True)
     # read by the vocabulary report, the scaler fit and the scoring write
     windows = materialize(FT.window_features(packets, opts))
     rows, quarantine = CSV.scan_feature_lines(lines)
