@@ -225,6 +225,14 @@ def capture_scan(spark: SparkSession, folder: str) -> DataFrame:
     return CAP.capture_scan(T.capture_files(spark, folder), job_dir(spark, "capture_scan", folder))
 
 
+def capture_window_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Window feature rows computed straight from raw capture files."""
+    out = job_dir(spark, "capture_scan", folder)
+    CAP.land_captures(T.capture_files(spark, folder), out)
+    packets = CAP.as_packet_table(CAP.landed_packets(spark, out))
+    return FT.window_features(packets, config.FeatureOptions(packets_unique=True))
+
+
 def capture_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return CAP.audit_captures(T.capture_files(spark, folder))
 
