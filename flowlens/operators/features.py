@@ -26,83 +26,156 @@ from flowlens.operators import windows as W
 from flowlens.schema import COUNT_FEATURES, FEATURES, TOP_LISTS, WINDOW_KEY
 
 
-def prepared_packets(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    """Distinct packets with their window and internal flag."""
+# Columns the internal-traffic test reads.
+_INTERNAL = ("src_address", "dst_address", "protocol")
+
+# Input columns each window aggregate reads (besides capture and time).
+AGGREGATE_INPUTS = {
+    "All_pairs_count": ("src_address", "dst_address"),
+    "Internal_pairs_count": _INTERNAL,
+    "All_src_add_count": ("src_address",),
+    "All_dst_add_count": ("dst_address",),
+    "All_src_ports_count": ("src_port",),
+    "All_dst_ports_count": ("dst_port",),
+    "All_packets_sum": ("length",),
+    "Internal_packets_sum": ("length", *_INTERNAL),
+    "All_packets_count": (),
+    "All_small_packet_count": ("length",),
+    "Internal_packets_count": _INTERNAL,
+    "ARP_count": ("protocol",),
+    "Internal_TCP_count": _INTERNAL,
+    "SSH_count": ("protocol",),
+    "HTTP_5xx_count": ("http_response",),
+    "HTTP_4xx_count": ("http_response",),
+    "Other_HTTP_count": ("http_method",),
+    "_internal_src": _INTERNAL,
+    "_internal_dst": _INTERNAL,
+    "_internal_src_ports": ("src_port", *_INTERNAL),
+    "_internal_dst_ports": ("dst_port", *_INTERNAL),
+    "_internal_with_src_port": ("src_port", *_INTERNAL),
+    "_internal_with_dst_port": ("dst_port", *_INTERNAL),
+}
+
+# Ratios and means: numerator and divisor aggregate; null when the divisor is 0.
+DERIVED = {
+    "Pairs_ratio": ("Internal_pairs_count", "All_pairs_count"),
+    "Ports_ratio": ("All_dst_ports_count", "All_src_ports_count"),
+    "Dst_src_address_ratio": ("All_dst_add_count", "All_src_add_count"),
+    "Packet_count_ratio": ("Internal_packets_count", "All_packets_count"),
+    "Packet_sum_ratio": ("Internal_packets_sum", "All_packets_sum"),
+    "Small_packet_ratio": ("All_small_packet_count", "All_packets_count"),
+    "ARP_packet_ratio": ("ARP_count", "All_packets_count"),
+    "TCP_packet_ratio": ("Internal_TCP_count", "Internal_packets_count"),
+    "SSH_packet_ratio": ("SSH_count", "All_packets_count"),
+    "All_packets_mean": ("All_packets_sum", "All_packets_count"),
+    "Internal_packets_mean": ("Internal_packets_sum", "Internal_packets_count"),
+    "Avg_packet_count_per_src_add": ("Internal_packets_count", "_internal_src"),
+    "Avg_packet_count_per_dst_add": ("Internal_packets_count", "_internal_dst"),
+    "Avg_packet_count_per_src_port": ("_internal_with_src_port", "_internal_src_ports"),
+    "Avg_packet_count_per_dst_port": ("_internal_with_dst_port", "_internal_dst_ports"),
+    "Avg_packet_count_per_pair": ("Internal_packets_count", "Internal_pairs_count"),
+}
+
+
+def aggregates_for(features) -> list[str]:
+    """Window aggregates the given features need, in a stable order."""
+    needed = set()
+    for f in features:
+        needed.update(DERIVED.get(f, (f,)))
+    return [a for a in AGGREGATE_INPUTS if a in needed]
+
+
+def inputs_for(aggregates) -> tuple[str, ...]:
+    """Packet columns the given aggregates read, besides the key and the time."""
+    cols = {c for a in aggregates for c in AGGREGATE_INPUTS[a]}
+    return tuple(c for c in ("protocol", "src_address", "dst_address", "src_port", "dst_port", "length",
+                             "http_method", "http_response") if c in cols)
+
+
+def prepared_packets(
+    packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Distinct packets with their window and, when its inputs are kept, the internal flag.
+
+    ``columns`` limits the packet columns read and deduplicated (the packet
+    key and time always stay), so a job needing two features scans two
+    columns; copies are identical rows, so deduplicating fewer columns is
+    still exact.
+    """
+    keep = None if columns is None else ("ts", *columns)
+    if keep is not None:
+        packets = packets.select(*dict.fromkeys(["capture_id", "frame_no", *keep]))
     if opts.skip_first:
         unique = P.skip_first_packet(packets)
     elif opts.packets_unique:
         unique = packets
     else:
         unique = P.distinct_packets(packets)
-    return W.with_window(unique, opts.window_seconds).withColumn("internal", C.is_internal(opts.prefix, opts.loose_dst))
+    windowed = W.with_window(unique, opts.window_seconds)
+    if all(c in windowed.columns for c in _INTERNAL):
+        windowed = windowed.withColumn("internal", C.is_internal(opts.prefix, opts.loose_dst))
+    return windowed
 
 
-def window_counts(prepared: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    """Counts, sums and distinct counts per non-empty window.
-
-    Columns starting with ``_`` are helpers for the per-key means.
-    """
+def _aggregate_columns(opts: FeatureOptions) -> dict:
     internal = F.col("internal")
     length = F.col("length")
     src, dst = F.col("src_address"), F.col("dst_address")
     src_port, dst_port = F.col("src_port"), F.col("dst_port")
-    error = C.http_error_class(F.col("http_response"), opts.float_codes_only)
-    return prepared.groupBy(*WINDOW_KEY).agg(
-        F.count_distinct(src, dst).alias("All_pairs_count"),
-        F.count_distinct(F.when(internal, src), F.when(internal, dst)).alias("Internal_pairs_count"),
-        F.count_distinct(src).alias("All_src_add_count"),
-        F.count_distinct(dst).alias("All_dst_add_count"),
-        C.null_counted_distinct(src_port).alias("All_src_ports_count"),
-        C.null_counted_distinct(dst_port).alias("All_dst_ports_count"),
-        F.sum(length).alias("All_packets_sum"),
-        F.coalesce(F.sum(F.when(internal, length)), F.lit(0)).alias("Internal_packets_sum"),
-        F.count(F.lit(1)).alias("All_packets_count"),
-        F.count_if(length < F.lit(opts.small_limit)).alias("All_small_packet_count"),
-        F.count_if(internal).alias("Internal_packets_count"),
-        F.count_if(F.col("protocol") == "ARP").alias("ARP_count"),
-        F.count_if(internal & (F.col("protocol") == "TCP")).alias("Internal_TCP_count"),
-        F.count_if(F.col("protocol") == "SSH").alias("SSH_count"),
-        F.count_if(error == "5xx").alias("HTTP_5xx_count"),
-        F.count_if(error == "4xx").alias("HTTP_4xx_count"),
-        F.count_if(C.is_unusual_method(F.col("http_method"), config.USUAL_HTTP_METHODS)).alias("Other_HTTP_count"),
-        F.count_distinct(F.when(internal, src)).alias("_internal_src"),
-        F.count_distinct(F.when(internal, dst)).alias("_internal_dst"),
-        F.count_distinct(F.when(internal, src_port)).alias("_internal_src_ports"),
-        F.count_distinct(F.when(internal, dst_port)).alias("_internal_dst_ports"),
-        F.count_if(internal & src_port.isNotNull()).alias("_internal_with_src_port"),
-        F.count_if(internal & dst_port.isNotNull()).alias("_internal_with_dst_port"),
-    )
 
+    def error():
+        return C.http_error_class(F.col("http_response"), opts.float_codes_only)
 
-def derived_features() -> dict:
-    """Ratios and means as expressions over the counts; null when a divisor is 0."""
-    d = F.try_divide
-    col = F.col
     return {
-        "Pairs_ratio": d(col("Internal_pairs_count"), col("All_pairs_count")),
-        "Ports_ratio": d(col("All_dst_ports_count"), col("All_src_ports_count")),
-        "Dst_src_address_ratio": d(col("All_dst_add_count"), col("All_src_add_count")),
-        "Packet_count_ratio": d(col("Internal_packets_count"), col("All_packets_count")),
-        "Packet_sum_ratio": d(col("Internal_packets_sum"), col("All_packets_sum")),
-        "Small_packet_ratio": d(col("All_small_packet_count"), col("All_packets_count")),
-        "ARP_packet_ratio": d(col("ARP_count"), col("All_packets_count")),
-        "TCP_packet_ratio": d(col("Internal_TCP_count"), col("Internal_packets_count")),
-        "SSH_packet_ratio": d(col("SSH_count"), col("All_packets_count")),
-        "All_packets_mean": d(col("All_packets_sum"), col("All_packets_count")),
-        "Internal_packets_mean": d(col("Internal_packets_sum"), col("Internal_packets_count")),
-        "Avg_packet_count_per_src_add": d(col("Internal_packets_count"), col("_internal_src")),
-        "Avg_packet_count_per_dst_add": d(col("Internal_packets_count"), col("_internal_dst")),
-        "Avg_packet_count_per_src_port": d(col("_internal_with_src_port"), col("_internal_src_ports")),
-        "Avg_packet_count_per_dst_port": d(col("_internal_with_dst_port"), col("_internal_dst_ports")),
-        "Avg_packet_count_per_pair": d(col("Internal_packets_count"), col("Internal_pairs_count")),
+        "All_pairs_count": lambda: F.count_distinct(src, dst),
+        "Internal_pairs_count": lambda: F.count_distinct(F.when(internal, src), F.when(internal, dst)),
+        "All_src_add_count": lambda: F.count_distinct(src),
+        "All_dst_add_count": lambda: F.count_distinct(dst),
+        "All_src_ports_count": lambda: C.null_counted_distinct(src_port),
+        "All_dst_ports_count": lambda: C.null_counted_distinct(dst_port),
+        "All_packets_sum": lambda: F.sum(length),
+        "Internal_packets_sum": lambda: F.coalesce(F.sum(F.when(internal, length)), F.lit(0)),
+        "All_packets_count": lambda: F.count(F.lit(1)),
+        "All_small_packet_count": lambda: F.count_if(length < F.lit(opts.small_limit)),
+        "Internal_packets_count": lambda: F.count_if(internal),
+        "ARP_count": lambda: F.count_if(F.col("protocol") == "ARP"),
+        "Internal_TCP_count": lambda: F.count_if(internal & (F.col("protocol") == "TCP")),
+        "SSH_count": lambda: F.count_if(F.col("protocol") == "SSH"),
+        "HTTP_5xx_count": lambda: F.count_if(error() == "5xx"),
+        "HTTP_4xx_count": lambda: F.count_if(error() == "4xx"),
+        "Other_HTTP_count": lambda: F.count_if(C.is_unusual_method(F.col("http_method"), config.USUAL_HTTP_METHODS)),
+        "_internal_src": lambda: F.count_distinct(F.when(internal, src)),
+        "_internal_dst": lambda: F.count_distinct(F.when(internal, dst)),
+        "_internal_src_ports": lambda: F.count_distinct(F.when(internal, src_port)),
+        "_internal_dst_ports": lambda: F.count_distinct(F.when(internal, dst_port)),
+        "_internal_with_src_port": lambda: F.count_if(internal & src_port.isNotNull()),
+        "_internal_with_dst_port": lambda: F.count_if(internal & dst_port.isNotNull()),
     }
 
 
-def window_numbers(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    """The 33 numeric features of every non-empty window (no grid, no trimming)."""
-    counts = window_counts(prepared_packets(packets, opts), opts)
+def window_counts(
+    prepared: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, aggregates: list[str] | None = None
+) -> DataFrame:
+    """Counts, sums and distinct counts per non-empty window, in one aggregate.
+
+    Columns starting with ``_`` are helpers for the per-key means.
+    """
+    builders = _aggregate_columns(opts)
+    names = list(AGGREGATE_INPUTS) if aggregates is None else aggregates
+    return prepared.groupBy(*WINDOW_KEY).agg(*[builders[a]().alias(a) for a in names])
+
+
+def derived_features() -> dict:
+    """Ratios and means as expressions over the counts; null when a divisor is 0."""
+    return {name: F.try_divide(F.col(a), F.col(b)) for name, (a, b) in DERIVED.items()}
+
+
+def window_numbers(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, features=FEATURES) -> DataFrame:
+    """Numeric features of every non-empty window (no grid, no trimming)."""
+    aggs = aggregates_for(features)
+    counts = window_counts(prepared_packets(packets, opts, inputs_for(aggs)), opts, aggs)
     derived = derived_features()
-    return counts.select(*WINDOW_KEY, *[derived[f].alias(f) if f in derived else F.col(f) for f in FEATURES])
+    return counts.select(*WINDOW_KEY, *[derived[f].alias(f) if f in derived else F.col(f) for f in features])
 
 
 def protocol_counts_by_window(prepared: DataFrame) -> DataFrame:
@@ -149,7 +222,7 @@ def top_protocol_lists(prepared: DataFrame, top_k: int = config.TOP_K) -> DataFr
 
 
 def window_features(
-    packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, with_lists: bool = True
+    packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, with_lists: bool = True, features=FEATURES
 ) -> DataFrame:
     """One feature row per capture and window, edges trimmed, gaps filled.
 
@@ -157,8 +230,10 @@ def window_features(
     non-empty window. Counts and sums of an empty window are 0; its means,
     ratios and lists are null.
     """
-    prepared = prepared_packets(packets, opts)
-    counts = window_counts(prepared, opts)
+    aggs = aggregates_for(features)
+    columns = None if with_lists else inputs_for(aggs)
+    prepared = prepared_packets(packets, opts, columns)
+    counts = window_counts(prepared, opts, aggs)
     # Copies and late rows cannot move a capture's first or last window, so
     # the grid reads the packets before deduplication; only the first-packet
     # option changes the set of packets and needs the prepared ones.
@@ -175,16 +250,13 @@ def window_features(
         *TOP_LISTS,
     )
     derived = derived_features()
-    out = [derived[f].alias(f) if f in derived else F.col(f).cast("long").alias(f) for f in FEATURES]
+    out = [derived[f].alias(f) if f in derived else F.col(f).cast("long").alias(f) for f in features]
     return filled.select(*WINDOW_KEY, *out, *TOP_LISTS)
 
 
 def select_window_columns(packets: DataFrame, columns: list[str], opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    """Chosen numeric features of every non-empty window.
-
-    Catalyst prunes the aggregates that the chosen columns do not need.
-    """
-    return window_numbers(packets, opts).select(*WINDOW_KEY, *columns)
+    """Chosen numeric features of every non-empty window, computing and reading only what they need."""
+    return window_numbers(packets, opts, tuple(columns))
 
 
 def pair_protocol_counts(packets: DataFrame, seconds: int = config.WINDOW_SECONDS) -> DataFrame:
@@ -195,12 +267,12 @@ def pair_protocol_counts(packets: DataFrame, seconds: int = config.WINDOW_SECOND
 
 
 def top_protocols(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    lists = top_protocol_lists(prepared_packets(packets, opts), opts.top_k)
+    lists = top_protocol_lists(prepared_packets(packets, opts, _INTERNAL), opts.top_k)
     return lists.select(*WINDOW_KEY, TOP_LISTS[0])
 
 
 def top_internal_protocols(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    lists = top_protocol_lists(prepared_packets(packets, opts), opts.top_k)
+    lists = top_protocol_lists(prepared_packets(packets, opts, _INTERNAL), opts.top_k)
     return lists.filter(F.col(TOP_LISTS[1]).isNotNull()).select(*WINDOW_KEY, TOP_LISTS[1])
 
 
@@ -215,7 +287,7 @@ def internal_share(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPT
         "Packet_sum_ratio",
         "All_dst_ports_count",
     ]
-    return window_features(packets, opts, with_lists=False).select(*WINDOW_KEY, *cols)
+    return window_features(packets, opts, with_lists=False, features=tuple(cols)).select(*WINDOW_KEY, *cols)
 
 
 COUNT_COLUMNS = COUNT_FEATURES
