@@ -245,15 +245,17 @@ def detect_threats(
 
     inputs = model_inputs(windows, rows, names)
     detected = alerts(score_inputs(inputs, names, models), classes).select(*DETECTION_COLUMNS)
-    detected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("capture_id").parquet(
-        out.alerts
-    )
+    detected.hint("rebalance", "capture_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("capture_id").parquet(out.alerts)
     written = spark.read.parquet(out.alerts).select(*DETECTION_COLUMNS)
     if captures is not None:
         written = written.filter(F.col("capture_id").isin(*captures))
 
     records = A.gelf_records(written)
-    records.select("capture_id", A.gelf_json(records).alias("value")).write.mode("overwrite").option(
+    records.select("capture_id", A.gelf_json(records).alias("value")).hint("rebalance", "capture_id").write.mode(
+        "overwrite"
+    ).option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("capture_id").text(out.log_records)
     if sink is not None:

@@ -27,7 +27,9 @@ def records(alerts: DataFrame, host: str = "flowlens") -> DataFrame:
 
 def write_json_lines(recs: DataFrame, path: str) -> None:
     """Write records as GELF JSON lines, one folder per capture."""
-    recs.select("capture_id", A.gelf_json(recs).alias("value")).write.mode("overwrite").option(
+    recs.select("capture_id", A.gelf_json(recs).alias("value")).hint("rebalance", "capture_id").write.mode(
+        "overwrite"
+    ).option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("capture_id").text(path)
 
