@@ -69,38 +69,47 @@ def frame_window_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed address pair text of each packet."""
     return P.pair_keys(T.packet_log(spark, folder))
 
 
 def pair_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair texts split back into source and destination."""
     return P.split_pairs(P.pair_keys(T.packet_log(spark, folder)))
 
 
 def internal_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal packets: both addresses carry the internal prefix, or ARP."""
     return P.internal_traffic(T.packet_log(spark, folder))
 
 
 def protocol_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets labelled exactly TCP."""
     return P.protocol_filter(T.packet_log(spark, folder), "TCP")
 
 
 def small_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets shorter than 100 bytes."""
     return P.small_packets(T.packet_log(spark, folder))
 
 
 def http_error_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets with an HTTP 4xx or 5xx response, with its class."""
     return P.http_errors(T.packet_log(spark, folder))
 
 
 def unusual_http_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets whose HTTP method is neither GET, POST nor empty."""
     return P.unusual_http_methods(T.packet_log(spark, folder))
 
 
 def skip_first_packet(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets without each capture's first frame, as the original ingest read them."""
     return P.skip_first_packet(T.packet_log(spark, folder))
 
 
 def packet_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten packets by capture and frame number."""
     return P.packet_preview(T.packet_log(spark, folder))
 
 
@@ -108,18 +117,22 @@ def packet_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tumbling_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per capture and 30-second window, with window ends."""
     return W.tumbling_window_counts(T.packet_log(spark, folder))
 
 
 def window_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Packet counts over every window from each capture's first to its last, empty ones included."""
     return W.gap_filled_counts(T.packet_log(spark, folder))
 
 
 def trim_edge_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap-filled windows without each capture's first and last, which may be partial."""
     return W.gap_filled_counts(T.packet_log(spark, folder), interior=True)
 
 
 def pair_protocol_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per window, directed pair and protocol."""
     return FT.pair_protocol_counts(T.packet_log(spark, folder))
 
 
@@ -128,38 +141,47 @@ def _window_columns(spark: SparkSession, folder: str, *columns: str) -> DataFram
 
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct directed pairs per window, over all and internal packets."""
     return _window_columns(spark, folder, "All_pairs_count", "Internal_pairs_count")
 
 
 def traffic_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Packet count, total bytes and mean length per window."""
     return _window_columns(spark, folder, "All_packets_count", "All_packets_sum", "All_packets_mean")
 
 
 def internal_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, total bytes and mean length of internal packets per window."""
     return _window_columns(spark, folder, "Internal_packets_count", "Internal_packets_sum", "Internal_packets_mean")
 
 
 def distinct_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source and destination ports per window, a missing port counting once."""
     return _window_columns(spark, folder, "All_src_ports_count", "All_dst_ports_count")
 
 
 def distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source and destination addresses per window."""
     return _window_columns(spark, folder, "All_src_add_count", "All_dst_add_count")
 
 
 def protocol_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal TCP, ARP and SSH packets per window."""
     return _window_columns(spark, folder, "Internal_TCP_count", "ARP_count", "SSH_count")
 
 
 def small_packet_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets under 100 bytes per window."""
     return _window_columns(spark, folder, "All_small_packet_count")
 
 
 def http_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """HTTP 5xx and 4xx responses and unusual methods per window."""
     return _window_columns(spark, folder, "HTTP_5xx_count", "HTTP_4xx_count", "Other_HTTP_count")
 
 
 def packets_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean internal packets per address, port and pair, per window."""
     return _window_columns(
         spark,
         folder,
@@ -172,6 +194,7 @@ def packets_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine traffic ratios per window, null when a divisor is 0."""
     return _window_columns(
         spark,
         folder,
@@ -188,14 +211,17 @@ def traffic_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_protocols(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five most frequent protocols per window."""
     return FT.top_protocols(T.packet_log(spark, folder))
 
 
 def top_internal_protocols(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five most frequent protocols of internal packets per window."""
     return FT.top_internal_protocols(T.packet_log(spark, folder))
 
 
 def internal_share_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal share of packets and bytes and destination ports per feature window."""
     return FT.internal_share(T.packet_log(spark, folder))
 
 
@@ -210,10 +236,12 @@ def legacy_window_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct ports per window."""
     return AP.approx_distinct_ports(T.packet_log(spark, folder))
 
 
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct pairs and addresses per window."""
     return AP.approx_distinct_hosts(T.packet_log(spark, folder))
 
 
@@ -234,10 +262,12 @@ def capture_window_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Format, header fields, record counts and status of every capture file."""
     return CAP.audit_captures(T.capture_files(spark, folder))
 
 
 def capture_traffic_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-window volumes, internal share and destination ports of decoded capture packets."""
     return AP.capture_traffic_windows(capture_scan(spark, folder))
 
 
@@ -256,6 +286,7 @@ def feature_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_protocol_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored top-protocol list texts of labelled rows as ordered lists."""
     return _rows(spark, folder).select(
         *LINE_KEY,
         E.parse_protocol_list(F.col("Top_5_protocols")).alias("top_protocols"),
@@ -270,6 +301,7 @@ def _windows(spark: SparkSession, folder: str, reused: bool = False) -> DataFram
 
 
 def pad_protocol_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each window's top-protocol lists padded to five entries."""
     return _windows(spark, folder).select(
         *WINDOW_KEY,
         E.pad_protocol_list(F.col("Top_5_protocols")).alias("protocols"),
@@ -278,34 +310,42 @@ def pad_protocol_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def protocol_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each window's ten protocol rank slots."""
     return E.window_slots(_windows(spark, folder), WINDOW_KEY)
 
 
 def one_hot_protocols(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot protocol slot columns of every window, long form."""
     return E.one_hot_long(E.window_slots(_windows(spark, folder, reused=True), WINDOW_KEY), WINDOW_KEY)
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocol slot values seen in windows and training rows, with counts."""
     return E.vocabulary_usage(E.window_slots(_windows(spark, folder), WINDOW_KEY), E.labelled_slots(_rows(spark, folder)))
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows as the encoded numeric table, long form."""
     return E.training_matrix(_rows(spark, folder))
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The training matrix with missing values as 0."""
     return E.fill_missing(E.training_matrix(_rows(spark, folder)))
 
 
 def feature_label_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each labelled row's label and class index."""
     return E.label_split(_rows(spark, folder), T.threat_classes(spark, folder))
 
 
 def manifest_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's ordered input names."""
     return M.parse_manifests(T.model_manifests(spark, folder)).select("name", "position", "feature", "is_label")
 
 
 def normalize_feature_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest names with quotes removed, beside the raw lines."""
     return M.parse_manifests(T.model_manifests(spark, folder)).select("name", "position", "raw", "feature")
 
 
@@ -325,6 +365,7 @@ def manifest_align(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_manifest_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest inputs that no encoded column provides."""
     seen = E.vocabulary_usage(E.window_slots(_windows(spark, folder), WINDOW_KEY), E.labelled_slots(_rows(spark, folder)))
     return D.unmatched_names(T.model_manifests(spark, folder), seen)
 
@@ -333,18 +374,22 @@ def unmatched_manifest_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Training matrix scaled to [0, 1] per column over the labelled rows."""
     return SC.min_max_scale(E.fill_missing(E.training_matrix(_rows(spark, folder))))
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows and new windows appended by column name, long form."""
     return SC.union_by_name(_rows(spark, folder), _windows(spark, folder, reused=True))
 
 
 def training_scale_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column bounds over training rows and windows together."""
     return SC.min_max_bounds(union_by_name(spark, folder))
 
 
 def scale_with_training(spark: SparkSession, folder: str) -> DataFrame:
+    """New windows scaled with bounds that include the training rows."""
     return SC.scale_with_training(union_by_name(spark, folder))
 
 
@@ -360,6 +405,7 @@ def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each window's scaled, aligned input vectors for both models."""
     names = D.Manifests.load(T.model_manifests(spark, folder))
     return D.model_inputs(_windows(spark, folder, reused=True), _rows(spark, folder), names)
 
@@ -373,28 +419,34 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_multiclass(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven class scores per window."""
     return _scored(spark, folder).select(*WINDOW_KEY, "scores")
 
 
 def score_binary(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack score per window."""
     return _scored(spark, folder).select(*WINDOW_KEY, "binary_score")
 
 
 def round_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class scores rounded to two places, halves to even."""
     return _scored(spark, folder).select(*WINDOW_KEY, "rounded")
 
 
 def top2_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Best and second-best class per window with their rounded scores."""
     return _scored(spark, folder).select(
         *WINDOW_KEY, "predicted_class_1", "max_pred_val", "predicted_class_2", "second_pred_val"
     )
 
 
 def binary_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal, attack or equivocal per window from its attack score."""
     return _scored(spark, folder).select(*WINDOW_KEY, "binary_score", "verdict")
 
 
 def score_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes, scores and verdict of every window, without alerts."""
     return _scored(spark, folder).select(
         *WINDOW_KEY, "predicted_class_1", "max_pred_val", "predicted_class_2", "second_pred_val", "binary_score", "verdict"
     )
@@ -405,23 +457,28 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Description of each window's predicted class."""
     described = A.with_description(_scored(spark, folder), T.threat_classes(spark, folder))
     return described.select(*WINDOW_KEY, "predicted_class_1", "description")
 
 
 def class_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each window's multiclass alert text."""
     return _alerts(spark, folder).select(*WINDOW_KEY, F.col("class_message").alias("message"))
 
 
 def binary_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each window's unknown-threat alert text."""
     return _alerts(spark, folder).select(*WINDOW_KEY, "verdict", F.col("binary_message").alias("message"))
 
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Two alert rows per window, one per detection module."""
     return A.alert_rows(_alerts(spark, folder))
 
 
 def score_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' predictions for stored labelled rows beside their labels."""
     return D.score_labelled(T.feature_csv(spark, folder), T.model_manifests(spark, folder))
 
 
@@ -467,12 +524,14 @@ def streaming_detect_threats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_multiclass_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-class model trained on labelled rows; predictions on held-out rows."""
     return TR.train_multiclass(
         T.feature_csv(spark, folder), T.threat_classes(spark, folder), job_dir(spark, "multiclass_model", folder)
     )
 
 
 def train_binary_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack-versus-normal model; scores and verdicts on held-out rows."""
     return TR.train_binary(
         T.feature_csv(spark, folder), T.threat_classes(spark, folder), job_dir(spark, "binary_model", folder)
     )

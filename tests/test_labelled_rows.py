@@ -157,3 +157,18 @@ def test_one_hot_vocabulary_counts(spark, sf001):
         n = sum(1 for w in windows if w[r.slot] == r.value)
         assert r.windows == n and r.in_windows == (n > 0)
         assert r.feature == f"{r.slot}_{r.value}"
+
+
+def test_exact_names_feed_zeros(spark, sf001):
+    from flowlens.operators import alignment as AL
+    from flowlens.plans import detection as D
+
+    manifests = tables.model_manifests(spark, sf001)
+    rows = D.wide_labelled(CSV.feature_rows(tables.feature_csv(spark, sf001)))
+    normal = D.Manifests.load(manifests)
+    exact = D.Manifests.load(manifests, exact_names=True)
+    quoted = [i for i, n in enumerate(exact.multiclass) if "'" in n]
+    assert quoted and len(exact.multiclass) == len(normal.multiclass)
+    got = rows.select(AL.aligned_values(exact.multiclass).alias("v"), AL.aligned_values(normal.multiclass).alias("w")).collect()
+    assert all(r.v[i] == 0.0 for r in got for i in quoted)
+    assert any(r.w[i] == 1.0 for r in got for i in quoted)
