@@ -66,7 +66,7 @@ def packet_table(frames: DataFrame) -> DataFrame:
         F.col("destination").alias("dst_address"),
         ports.getField("srcport").alias("src_port"),
         ports.getField("dstport").alias("dst_port"),
-        F.trim(F.col("length")).try_cast("bigint").alias("length"),
+        C.strip_space(F.col("length")).try_cast("bigint").alias("length"),
         F.coalesce(F.col("http.request_method"), F.lit("")).alias("http_method"),
         F.coalesce(F.col("http.response_code"), F.lit("")).alias("http_response"),
     ).distinct()

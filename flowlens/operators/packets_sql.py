@@ -26,7 +26,7 @@ PACKET_TABLE_SQL = f"""SELECT DISTINCT capture_id, frame_no, ts, {_PROTOCOL} AS
   source AS src_address, destination AS dst_address,
   CASE WHEN tcp IS NOT NULL THEN tcp.srcport WHEN udp IS NOT NULL THEN udp.srcport END AS src_port,
   CASE WHEN tcp IS NOT NULL THEN tcp.dstport WHEN udp IS NOT NULL THEN udp.dstport END AS dst_port,
-  TRY_CAST(trim(length) AS BIGINT) AS length,
+  TRY_CAST(regexp_replace(length, '^\s+|\s+$', '', 'g') AS BIGINT) AS length,
   coalesce(http.request_method, '') AS http_method, coalesce(http.response_code, '') AS http_response
 FROM frames"""
 
