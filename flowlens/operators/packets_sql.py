@@ -22,7 +22,7 @@ HTTP_FIELDS_SQL = """SELECT DISTINCT capture_id, frame_no,
   coalesce(http.request_method, '') AS http_method, coalesce(http.response_code, '') AS http_response
 FROM frames"""
 
-PACKET_TABLE_SQL = f"""SELECT DISTINCT capture_id, frame_no, ts, {_PROTOCOL} AS protocol,
+PACKET_TABLE_SQL = rf"""SELECT DISTINCT capture_id, frame_no, ts, {_PROTOCOL} AS protocol,
   source AS src_address, destination AS dst_address,
   CASE WHEN tcp IS NOT NULL THEN tcp.srcport WHEN udp IS NOT NULL THEN udp.srcport END AS src_port,
   CASE WHEN tcp IS NOT NULL THEN tcp.dstport WHEN udp IS NOT NULL THEN udp.dstport END AS dst_port,
