@@ -225,6 +225,17 @@ def internal_share_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return FT.internal_share(T.packet_log(spark, folder))
 
 
+def window_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes of every window beside the internal protocol list of windows with internal traffic.
+
+    Two per-window tables computed apart, merged by full outer join on the
+    window key.
+    """
+    packets = T.packet_log(spark, folder)
+    volumes = FT.select_window_columns(packets, ["All_packets_count", "All_packets_sum", "Internal_packets_count"])
+    return W.merge_window_tables(volumes, FT.top_internal_protocols(packets))
+
+
 def window_features(spark: SparkSession, folder: str) -> DataFrame:
     """The full feature row of every capture window, edges trimmed, gaps filled."""
     return FT.window_features(T.packet_log(spark, folder))

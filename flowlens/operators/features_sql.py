@@ -184,3 +184,9 @@ TRIM_EDGE_WINDOWS_SQL = _gap_fill_sql(True)
 PAIR_PROTOCOL_COUNTS_SQL = f"""WITH {_packets()}
 SELECT capture_id, window_start, src_address || ' -> ' || dst_address AS pair, protocol, count(*) AS packets
 FROM p GROUP BY ALL"""
+
+WINDOW_OUTER_JOIN_SQL = f"""WITH v AS ({window_numbers_sql("All_packets_count, All_packets_sum, Internal_packets_count")}),
+t AS ({TOP_INTERNAL_PROTOCOLS_SQL})
+SELECT coalesce(v.capture_id, t.capture_id) AS capture_id, coalesce(v.window_start, t.window_start) AS window_start,
+  v.All_packets_count, v.All_packets_sum, v.Internal_packets_count, t.Top_5_internal_protocols
+FROM v FULL OUTER JOIN t ON v.capture_id = t.capture_id AND v.window_start = t.window_start"""

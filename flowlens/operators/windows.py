@@ -71,3 +71,15 @@ def trim_edge_windows(windows: DataFrame, seconds: int = config.WINDOW_SECONDS)
         .filter((F.col("window_start") > F.col("first_window")) & (F.col("window_start") < F.col("last_window")))
         .drop("first_window", "last_window")
     )
+
+
+def merge_window_tables(*tables: DataFrame) -> DataFrame:
+    """Full outer join of per-window tables on ``(capture_id, window_start)``.
+
+    Each table holds one row per window it covers; the result has one row
+    per window of any table, with nulls where a table lacks the window.
+    """
+    merged = tables[0]
+    for t in tables[1:]:
+        merged = merged.join(t, list(WINDOW_KEY), "full_outer")
+    return merged

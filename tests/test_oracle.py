@@ -10,6 +10,7 @@ from flowlens.sources import manifests_sql as MS
 
 CASES = [
     (jobs.window_features, FS.WINDOW_FEATURES_SQL),
+    (jobs.window_outer_join, FS.WINDOW_OUTER_JOIN_SQL),
     (jobs.legacy_window_features, FS.LEGACY_WINDOW_FEATURES_SQL),
     (jobs.internal_share_by_window, FS.INTERNAL_SHARE_BY_WINDOW_SQL),
     (jobs.traffic_volume, FS.TRAFFIC_VOLUME_SQL),
