@@ -125,16 +125,22 @@ class SparkMLModel:
 
     path: str
     positive_only: bool = False
+    outputs: int = len(config.CLASS_LABELS)
 
     def scores(self, df: DataFrame, input_col: str, output_col: str) -> DataFrame:
+        """Class probabilities; classes the training rows never held get 0."""
         from pyspark.ml import PipelineModel
         from pyspark.ml.functions import array_to_vector, vector_to_array
 
         model = PipelineModel.load(self.path)
         staged = df.withColumn("features", array_to_vector(F.col(input_col).cast("array<double>")))
-        out = model.transform(staged).withColumn(output_col, vector_to_array(F.col("probability")))
+        probs = vector_to_array(F.col("probability"))
         if self.positive_only:
-            out = out.withColumn(output_col, F.array(F.get(F.col(output_col), 1)))
+            result = F.array(F.get(probs, 1))
+        else:
+            padding = F.array_repeat(F.lit(0.0), F.greatest(F.lit(0), F.lit(self.outputs) - F.size(probs)))
+            result = F.slice(F.concat(probs, padding), 1, self.outputs)
+        out = model.transform(staged).withColumn(output_col, result)
         return out.drop("features", "rawPrediction", "probability", "prediction")
 
 

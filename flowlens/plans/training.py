@@ -41,18 +41,41 @@ def training_vectors(lines: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _fit(train: DataFrame, label: str, family: str, path: str):
+def input_names(lines: DataFrame) -> list[str]:
+    """Model input names in vector order: the training matrix columns, sorted.
+
+    One name per encoded column, so the list is as long as the model is
+    wide; it is saved with the model so scoring can align windows to it.
+    """
+    matrix = E.training_matrix(CSV.feature_rows(lines))
+    return sorted(r.feature for r in matrix.select("feature").distinct().collect())
+
+
+def _fit(train: DataFrame, label: str, family: str, path: str, names: list[str]):
     lr = LogisticRegression(featuresCol="features", labelCol=label, family=family, maxIter=200, regParam=1e-4)
     model = Pipeline(stages=[lr]).fit(train)
     model.write().overwrite().save(path)
+    spark = train.sparkSession
+    spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.mode("overwrite").parquet(
+        f"{path}/inputs"
+    )
     return model
 
 
+def load_trained(spark, path: str, binary: bool = False):
+    """A saved model with its input names, ready for the scoring jobs."""
+    from flowlens.operators.scoring import SparkMLModel
+
+    names = [r.feature for r in spark.read.parquet(f"{path}/inputs").orderBy("position").collect()]
+    outputs = 1 if binary else len(config.CLASS_LABELS)
+    return names, SparkMLModel(path, positive_only=binary, outputs=outputs)
+
+
 def train_multiclass(lines: DataFrame, classes: DataFrame, model_path: str) -> DataFrame:
     """Fit the seven-class model and report its predictions on held-out labelled rows."""
     data = training_vectors(lines, classes)
     known = data.filter(F.col("class_index").isNotNull()).withColumn("label", F.col("class_index").cast("double"))
-    model = _fit(known.filter(~F.col("held_out")), "label", "multinomial", model_path)
+    model = _fit(known.filter(~F.col("held_out")), "label", "multinomial", model_path, input_names(lines))
     n = len(config.CLASS_LABELS)
     probs = vector_to_array(F.col("probability"))
     scores = F.slice(F.concat(probs, F.array_repeat(F.lit(0.0), F.greatest(F.lit(0), F.lit(n) - F.size(probs)))), 1, n)
@@ -70,7 +93,10 @@ def train_binary(lines: DataFrame, classes: DataFrame, model_path: str) -> DataF
     """Fit the attack-versus-normal model; check it on held-out rows, unknown attacks included."""
     data = training_vectors(lines, classes).withColumn("is_attack", F.col("class") != F.lit(config.NORMAL_CLASS))
     data = data.withColumn("label", F.col("is_attack").cast("double"))
-    model = _fit(data.filter(~F.col("held_out") & F.col("class_index").isNotNull()), "label", "binomial", model_path)
+    model = _fit(
+        data.filter(~F.col("held_out") & F.col("class_index").isNotNull()), "label", "binomial", model_path,
+        input_names(lines),
+    )
     out = model.transform(data.filter(F.col("held_out")))
     score = F.get(vector_to_array(F.col("probability")), 1)
     return out.select(*LINE_KEY, "class", "is_attack", score.alias("binary_score"), verdict(score).alias("verdict"))

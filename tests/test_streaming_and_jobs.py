@@ -172,3 +172,22 @@ def test_streaming_detection_writes_each_window_once(spark, sf001):
     assert len(keys) == len(set(keys)) > 0
     assert {r.verdict for r in alerts} <= {"normal", "attack", "equivocal"}
     assert all(r.class_message and r.binary_message for r in alerts)
+
+
+def test_trained_models_score_windows(spark, sf001):
+    from flowlens.plans import training as TR
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, classes = T.feature_csv(spark, sf001), T.threat_classes(spark, sf001)
+    TR.train_multiclass(lines, classes, f"{root}/multiclass")
+    TR.train_binary(lines, classes, f"{root}/binary")
+    m_names, m_model = TR.load_trained(spark, f"{root}/multiclass")
+    b_names, b_model = TR.load_trained(spark, f"{root}/binary", binary=True)
+    names = D.Manifests(m_names, b_names)
+    windows = FT.window_features(T.packet_log(spark, sf001))
+    inputs = D.model_inputs(windows, jobs.CSV.feature_rows(lines), names)
+    scored = D.score_inputs(inputs, names, D.Models(m_model, b_model)).collect()
+    assert len(scored) == windows.count() > 0
+    for r in scored:
+        assert len(r.scores) == 7 and abs(sum(r.scores) - 1) < 1e-6
+        assert r.predicted_class_1 in config.CLASS_LABELS and 0 <= r.binary_score <= 1
