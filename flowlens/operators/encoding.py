@@ -111,16 +111,6 @@ def one_hot_long(slots: DataFrame, keys: tuple[str, ...], vocab: DataFrame | Non
     )
 
 
-def manifest_vocabulary(spark, names: list[str]) -> DataFrame:
-    """Vocabulary entries named by one-hot manifest names such as ``protocol_2_TLS``."""
-    rows = []
-    for name in names:
-        slot, value = split_one_hot_name(name)
-        if slot is not None:
-            rows.append((slot, value))
-    return spark.createDataFrame(sorted(set(rows)), "slot string, value string")
-
-
 def split_one_hot_name(name: str) -> tuple[str | None, str | None]:
     """``('protocol_2', 'TLS')`` for ``protocol_2_TLS``; ``(None, None)`` for other names."""
     for slot in sorted(SLOTS, key=len, reverse=True):

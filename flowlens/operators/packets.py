@@ -95,10 +95,6 @@ def read_packet_table(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*PACKET_COLUMNS)
 
 
-def with_pair(packets: DataFrame) -> DataFrame:
-    return packets.withColumn("pair", C.pair_key(F.col("src_address"), F.col("dst_address")))
-
-
 def pair_keys(packets: DataFrame) -> DataFrame:
     """Directed pair text of each packet."""
     return packets.select(

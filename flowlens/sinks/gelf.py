@@ -9,7 +9,6 @@ driver.
 
 from __future__ import annotations
 
-import json
 import socket
 from typing import Callable, Iterable
 
@@ -54,8 +53,3 @@ def deliver(recs: DataFrame, transport: Callable[[Iterable[str]], None]) -> None
 
     payload.foreachPartition(per_partition)
 
-
-def parse(line: str) -> dict:
-    """Decode one written record."""
-    return json.loads(line)
-

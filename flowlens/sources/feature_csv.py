@@ -103,7 +103,7 @@ def read_csv_lines(spark, path: str) -> DataFrame:
     Each file is one row (``wholetext``), so line numbers are exact and
     files spread over tasks; a final line end does not start an empty line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"), F.col("value")
     )
     lines = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1)

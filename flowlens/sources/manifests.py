@@ -47,7 +47,7 @@ def manifest_inputs(manifests: DataFrame, name: str, exact_names: bool = False)
 def read_manifest_files(spark, paths: dict[str, str]) -> DataFrame:
     """Manifest table from text files, one file per model name."""
     frames = [
-        spark.read.option("wholetext", "true").text(path).select(F.lit(name).alias("name"), F.col("value").alias("content"))
+        spark.read.text(path, wholetext=True).select(F.lit(name).alias("name"), F.col("value").alias("content"))
         for name, path in paths.items()
     ]
     out = frames[0]
