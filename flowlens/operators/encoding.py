@@ -111,6 +111,22 @@ def one_hot_long(slots: DataFrame, keys: tuple[str, ...], vocab: DataFrame | Non
     )
 
 
+ONE_HOT_NAME = r"^(i_protocol_[1-5]|protocol_[1-5])_(.*)$"
+
+
+def manifest_vocabulary(parsed_manifests: DataFrame) -> DataFrame:
+    """``(slot, value)`` entries named by one-hot manifest inputs such as ``protocol_2_TLS``.
+
+    Takes parsed manifest lines (normalised ``feature`` names); passing the
+    result to :func:`one_hot_long` makes the manifest's names the one-hot
+    columns instead of the observed values.
+    """
+    names = parsed_manifests.filter(F.col("feature").rlike(ONE_HOT_NAME))
+    return names.select(
+        F.regexp_extract("feature", ONE_HOT_NAME, 1).alias("slot"), F.regexp_extract("feature", ONE_HOT_NAME, 2).alias("value")
+    ).distinct()
+
+
 def split_one_hot_name(name: str) -> tuple[str | None, str | None]:
     """``('protocol_2', 'TLS')`` for ``protocol_2_TLS``; ``(None, None)`` for other names."""
     for slot in sorted(SLOTS, key=len, reverse=True):

@@ -172,3 +172,20 @@ def test_exact_names_feed_zeros(spark, sf001):
     got = rows.select(AL.aligned_values(exact.multiclass).alias("v"), AL.aligned_values(normal.multiclass).alias("w")).collect()
     assert all(r.v[i] == 0.0 for r in got for i in quoted)
     assert any(r.w[i] == 1.0 for r in got for i in quoted)
+
+
+def test_one_hot_over_manifest_vocabulary(spark, sf001):
+    from flowlens.schema import WINDOW_KEY
+    from flowlens.sources import manifests as M
+
+    parsed = M.parse_manifests(tables.model_manifests(spark, sf001))
+    vocab = E.manifest_vocabulary(parsed)
+    names = {r.feature for r in parsed.collect() if re.match(E.ONE_HOT_NAME, r.feature)}
+    assert {f"{r.slot}_{r.value}" for r in vocab.collect()} == names
+    slots = jobs.protocol_slots(spark, sf001)
+    hot = E.one_hot_long(slots, WINDOW_KEY, vocab).collect()
+    assert {r.feature for r in hot} == names
+    by_window = {(r.capture_id, r.window_start): r for r in slots.collect()}
+    for r in hot[:500]:
+        slot, value = E.split_one_hot_name(r.feature)
+        assert r.value == int(by_window[(r.capture_id, r.window_start)][slot] == value)
