@@ -65,9 +65,11 @@ class Manifests:
 
     @staticmethod
     def load(manifests: DataFrame, exact_names: bool = False) -> "Manifests":
-        return Manifests(
-            M.manifest_inputs(manifests, "multiclass", exact_names), M.manifest_inputs(manifests, "binary", exact_names)
-        )
+        inputs = M.all_manifest_inputs(manifests, exact_names)
+        missing = [n for n in ("multiclass", "binary") if not inputs.get(n)]
+        if missing:
+            raise ValueError(f"manifests missing or empty: {missing}")
+        return Manifests(inputs["multiclass"], inputs["binary"])
 
 
 def model_inputs(

@@ -44,6 +44,15 @@ def manifest_inputs(manifests: DataFrame, name: str, exact_names: bool = False)
     return [r.feature for r in sorted(rows, key=lambda r: r.position)]
 
 
+def all_manifest_inputs(manifests: DataFrame, exact_names: bool = False) -> dict[str, list[str]]:
+    """Input names of every manifest in model order, label excluded, in one pass."""
+    rows = parse_manifests(manifests, exact_names).filter(~F.col("is_label")).select("name", "position", "feature").collect()
+    out: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r.name, r.position)):
+        out.setdefault(r.name, []).append(r.feature)
+    return out
+
+
 def read_manifest_files(spark, paths: dict[str, str]) -> DataFrame:
     """Manifest table from text files, one file per model name."""
     frames = [
