@@ -45,7 +45,12 @@ def tcp_transport(host: str, port: int, timeout: float = 10.0) -> Callable[[Iter
 
 
 def deliver(recs: DataFrame, transport: Callable[[Iterable[str]], None]) -> None:
-    """Hand every record's JSON to ``transport``, once per partition."""
+    """Hand every record's JSON to ``transport``, once per partition.
+
+    Delivery is at least once: a task retried after a lost executor sends its
+    partition again. The JSON lines written by :func:`write_json_lines` are
+    the exactly-once record of a run.
+    """
     payload = recs.select(A.gelf_json(recs).alias("json"))
 
     def per_partition(rows):

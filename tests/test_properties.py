@@ -155,3 +155,23 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "EqualTo(capture_id,x)" in scan.split("PushedFilters")[1]
     assert "ReadSchema: struct<capture_id:string,frame_no:bigint,ts:timestamp_ntz,length:bigint>" in scan
+
+
+READ_ONLY_JOBS = [
+    "highest_layer", "transport_ports", "http_fields", "frame_window_features", "pair_key", "pair_split",
+    "internal_traffic", "protocol_filter", "small_packets", "http_error_filter", "unusual_http_method",
+    "skip_first_packet", "packet_preview", "tumbling_window", "window_gap_fill", "trim_edge_windows",
+    "pair_protocol_counts", "distinct_pairs", "traffic_volume", "top_protocols", "window_features",
+    "window_outer_join", "legacy_window_features", "approx_distinct_ports", "approx_distinct_hosts",
+    "capture_file_audit", "parse_protocol_list", "protocol_slots", "one_hot_protocols", "one_hot_vocabulary",
+    "training_matrix", "feature_label_split", "manifest_align", "min_max_scale", "union_by_name",
+    "scale_with_training", "model_inputs", "score_windows", "alert_messages", "score_labelled",
+]
+
+
+def test_no_row_at_a_time_python(spark, sf0001):
+    from flowlens import jobs
+
+    for name in READ_ONLY_JOBS:
+        plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan, name
