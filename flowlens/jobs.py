@@ -25,7 +25,7 @@ from flowlens.operators import windows as W
 from flowlens.plans import detection as D
 from flowlens.plans import training as TR
 from flowlens.schema import LINE_KEY, WINDOW_KEY
-from flowlens.session import job_dir, materialize
+from flowlens.session import job_dir, materialize, run_dir
 from flowlens.sinks import gelf
 from flowlens.sources import capture as CAP
 from flowlens.sources import feature_csv as CSV
@@ -55,7 +55,7 @@ def http_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def packet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Flat packet table from dissected frames, landed partitioned by date."""
-    out = job_dir(spark, "packet_table", folder)
+    out = run_dir(spark, "packet_table", folder)
     P.write_packet_table(P.packet_table(T.frames(spark, folder)), out)
     return P.read_packet_table(spark, out)
 
@@ -261,12 +261,12 @@ def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded packets of every supported capture file, landed as a packet table."""
-    return CAP.capture_scan(T.capture_files(spark, folder), job_dir(spark, "capture_scan", folder))
+    return CAP.capture_scan(T.capture_files(spark, folder), run_dir(spark, "capture_scan", folder))
 
 
 def capture_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Window feature rows computed straight from raw capture files."""
-    out = job_dir(spark, "capture_scan", folder)
+    out = run_dir(spark, "capture_scan", folder)
     CAP.land_captures(T.capture_files(spark, folder), out)
     packets = CAP.as_packet_table(CAP.landed_packets(spark, out))
     return FT.window_features(packets, config.FeatureOptions(packets_unique=True))
@@ -292,7 +292,7 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
 def feature_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed labelled rows; rejected lines are kept in a quarantine table."""
     rows, quarantine = CSV.scan_feature_lines(T.feature_csv(spark, folder))
-    CSV.write_quarantine(quarantine, job_dir(spark, "feature_csv_quarantine", folder))
+    CSV.write_quarantine(quarantine, run_dir(spark, "feature_csv_quarantine", folder))
     return rows
 
 
@@ -500,7 +500,7 @@ def detect_threats(spark: SparkSession, folder: str) -> DataFrame:
         T.feature_csv(spark, folder),
         T.model_manifests(spark, folder),
         T.threat_classes(spark, folder),
-        job_dir(spark, "detect_threats", folder),
+        run_dir(spark, "detect_threats", folder),
     )
 
 
@@ -537,12 +537,12 @@ def streaming_detect_threats(spark: SparkSession, folder: str) -> DataFrame:
 def train_multiclass_model(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-class model trained on labelled rows; predictions on held-out rows."""
     return TR.train_multiclass(
-        T.feature_csv(spark, folder), T.threat_classes(spark, folder), job_dir(spark, "multiclass_model", folder)
+        T.feature_csv(spark, folder), T.threat_classes(spark, folder), run_dir(spark, "multiclass_model", folder)
     )
 
 
 def train_binary_model(spark: SparkSession, folder: str) -> DataFrame:
     """Attack-versus-normal model; scores and verdicts on held-out rows."""
     return TR.train_binary(
-        T.feature_csv(spark, folder), T.threat_classes(spark, folder), job_dir(spark, "binary_model", folder)
+        T.feature_csv(spark, folder), T.threat_classes(spark, folder), run_dir(spark, "binary_model", folder)
     )

@@ -75,18 +75,15 @@ def packet_table(frames: DataFrame) -> DataFrame:
 def write_packet_table(packets: DataFrame, path: str) -> None:
     """Land a packet table as Parquet partitioned by the date of ``ts``, then capture.
 
-    Partitions are replaced one by one, so reloading a capture rewrites its
-    days without touching other captures or days. The ``rebalance`` hint
-    gathers each day and capture into few, well-sized files; adaptive
-    execution splits a capture holding a third of all rows over several
-    tasks instead of one.
+    ``path`` must not exist yet: a table is never written over. The
+    ``rebalance`` hint gathers each day and capture into few, well-sized
+    files; adaptive execution splits a capture holding a third of all rows
+    over several tasks instead of one.
     """
     (
         packets.withColumn("date", F.to_date(F.col("ts")))
         .hint("rebalance", "date", "capture_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "capture_id")
+        .write.partitionBy("date", "capture_id")
         .parquet(path)
     )
 

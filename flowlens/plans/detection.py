@@ -2,9 +2,10 @@
 
 The detection job runs captures end to end. Decoded packets are landed as a
 date-partitioned packet table first, which cuts the lineage of the ingest and
-lets the feature job prune by date; alerts are written per capture with
-dynamic partition overwrite, so a rerun after a failure replaces a capture's
-alerts instead of adding a second copy.
+lets the feature job prune by date; alerts are written partitioned by capture.
+Every run writes below a folder that must not exist yet, so a run never
+replaces or deletes earlier output and a repeated run cannot add a second
+copy to the first one's tables.
 """
 
 from __future__ import annotations
@@ -222,9 +223,9 @@ def detect_threats(
     window features from it; scale each window together with all valid
     training rows (so a window's inputs depend on its batch, as the models
     were trained that way); report manifest names no column provides; score;
-    write the alerts table per capture, replacing earlier alerts of the same
-    captures; write the GELF log records and hand them to ``sink`` if given.
-    Returns the alerts as written.
+    write the alerts table partitioned by capture; write the GELF log records
+    and hand them to ``sink`` if given. ``out_root`` must be a new folder for
+    this run. Returns the alerts as written.
     """
     spark = frames.sparkSession
     out = DetectionOutputs(out_root)
@@ -232,8 +233,6 @@ def detect_threats(
         frames = frames.filter(F.col("capture_id").isin(*captures))
     P.write_packet_table(P.packet_table(frames), out.packets)
     packets = P.read_packet_table(spark, out.packets)
-    if captures is not None:
-        packets = packets.filter(F.col("capture_id").isin(*captures))
 
     opts = FeatureOptions(window_seconds=window_seconds, packets_unique=True)
     # read by the vocabulary report, the scaler fit and the scoring write
@@ -243,23 +242,17 @@ def detect_threats(
     names = Manifests.load(manifests)
 
     seen = E.vocabulary_usage(E.window_slots(windows, WINDOW_KEY), E.labelled_slots(rows))
-    unmatched_names(manifests, seen).write.mode("overwrite").parquet(out.unmatched)
+    unmatched_names(manifests, seen).write.parquet(out.unmatched)
 
     inputs = model_inputs(windows, rows, names)
     detected = alerts(score_inputs(inputs, names, models), classes).select(*DETECTION_COLUMNS)
-    detected.hint("rebalance", "capture_id").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("capture_id").parquet(out.alerts)
+    detected.hint("rebalance", "capture_id").write.partitionBy("capture_id").parquet(out.alerts)
     written = spark.read.parquet(out.alerts).select(*DETECTION_COLUMNS)
-    if captures is not None:
-        written = written.filter(F.col("capture_id").isin(*captures))
 
     records = A.gelf_records(written)
-    records.select("capture_id", A.gelf_json(records).alias("value")).hint("rebalance", "capture_id").write.mode(
-        "overwrite"
-    ).option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("capture_id").text(out.log_records)
+    records.select("capture_id", A.gelf_json(records).alias("value")).hint("rebalance", "capture_id").write.partitionBy(
+        "capture_id"
+    ).text(out.log_records)
     if sink is not None:
         sink(records)
     return written

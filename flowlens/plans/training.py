@@ -54,9 +54,9 @@ def input_names(lines: DataFrame) -> list[str]:
 def _fit(train: DataFrame, label: str, family: str, path: str, names: list[str]):
     lr = LogisticRegression(featuresCol="features", labelCol=label, family=family, maxIter=200, regParam=1e-4)
     model = Pipeline(stages=[lr]).fit(train)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     spark = train.sparkSession
-    spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.mode("overwrite").parquet(
+    spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.parquet(
         f"{path}/inputs"
     )
     return model

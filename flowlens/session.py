@@ -8,6 +8,8 @@ restarted driver see the same files.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,8 +27,8 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, app: str = "flowlens", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
 
-    Times are handled in UTC; partition overwrites replace only the
-    partitions a job writes, which makes per-capture reruns idempotent.
+    Times are handled in UTC; adaptive execution coalesces small shuffle
+    partitions and splits skewed join partitions at run time.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -65,8 +66,18 @@ def materialize(df: DataFrame) -> DataFrame:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the shared folder.
 
-    The same job over the same inputs reuses its folder, so reruns replace or
-    resume earlier output instead of adding to it.
+    Streaming jobs keep their progress here, so a restarted query resumes
+    where it stopped instead of starting over.
     """
     tag = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
     return f"{shared_dir(spark)}/flowlens/{job}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a batch job, below the job's folder.
+
+    Every run writes its tables to a folder of its own, named by start time,
+    so no run replaces or deletes what an earlier run wrote.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{job_dir(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -25,12 +25,10 @@ def records(alerts: DataFrame, host: str = "flowlens") -> DataFrame:
 
 
 def write_json_lines(recs: DataFrame, path: str) -> None:
-    """Write records as GELF JSON lines, one folder per capture."""
-    recs.select("capture_id", A.gelf_json(recs).alias("value")).hint("rebalance", "capture_id").write.mode(
-        "overwrite"
-    ).option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("capture_id").text(path)
+    """Write records as GELF JSON lines, one folder per capture, at a new ``path``."""
+    recs.select("capture_id", A.gelf_json(recs).alias("value")).hint("rebalance", "capture_id").write.partitionBy(
+        "capture_id"
+    ).text(path)
 
 
 def tcp_transport(host: str, port: int, timeout: float = 10.0) -> Callable[[Iterable[str]], None]:

@@ -93,8 +93,8 @@ def feature_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
-    """Keep rejected lines, with file name and line number, as Parquet."""
-    quarantine.write.mode("overwrite").parquet(path)
+    """Keep rejected lines, with file name and line number, as Parquet at a new ``path``."""
+    quarantine.write.parquet(path)
 
 
 def read_csv_lines(spark, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_json_lines_per_capture(spark):
         [("c1", dt.datetime(2026, 3, 2, 10, 0, 30), "m", "b")],
         "capture_id string, window_start timestamp_ntz, class_message string, binary_message string",
     )
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "alert_log")
     gelf.write_json_lines(gelf.records(alerts), out)
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert sorted(x["_module"] for x in lines) == ["threat_detection", "unknown_threat_detection"]

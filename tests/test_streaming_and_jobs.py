@@ -1,12 +1,15 @@
 """Streaming volumes, approximate counts, training and the end-to-end detection run."""
 
 import datetime as dt
+import glob
 import json
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from compare import spark_rows
 from flowlens import config, jobs
@@ -99,15 +102,15 @@ def test_training_meets_accuracy(spark, sf001):
     assert all(0 <= r.binary_score <= 1 for r in binary)
 
 
-def test_detection_run_is_idempotent(spark, sf0001):
+def test_detection_run_repeats_and_never_writes_over(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    args = (
+    inputs = (
         T.frames(spark, sf0001),
         T.feature_csv(spark, sf0001),
         T.model_manifests(spark, sf0001),
         T.threat_classes(spark, sf0001),
-        out,
     )
+    args = (*inputs, out)
     delivered = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
     def transport(messages):
@@ -119,8 +122,11 @@ def test_detection_run_is_idempotent(spark, sf0001):
                 f.write(m + "\n")
 
     first = D.detect_threats(*args, sink=lambda recs: gelf.deliver(recs, transport)).collect()
-    second = D.detect_threats(*args).collect()
-    assert len(first) == len(second) > 0
+    second = D.detect_threats(*inputs, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    assert sorted(first) == sorted(second) and len(first) > 0
+    # a run into a folder already written refuses instead of replacing the tables there
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        D.detect_threats(*args)
     assert spark.read.parquet(os.path.join(out, "alerts")).count() == len(first)
     lines = spark.read.text(os.path.join(out, "alert_log")).collect()
     assert len(lines) == 2 * len(first)
@@ -173,6 +179,14 @@ def test_streaming_detection_writes_each_window_once(spark, sf001):
     assert {r.verdict for r in alerts} <= {"normal", "attack", "equivocal"}
     assert all(r.class_message and r.binary_message for r in alerts)
 
+    # an attempt copied without its _SUCCESS marker stands for a write cut short
+    attempt = sorted(glob.glob(os.path.join(out, "alerts", "epoch=*", "attempt=*")))[0]
+    shutil.copytree(attempt, attempt.rsplit("=", 1)[0] + "=cut-short", ignore=shutil.ignore_patterns("_SUCCESS"))
+    again = SD.run_detection_stream(
+        spark, feed, T.feature_csv(spark, sf001), T.model_manifests(spark, sf001), T.threat_classes(spark, sf001), out
+    ).collect()
+    assert sorted(again) == sorted(alerts)
+
 
 def test_trained_models_score_windows(spark, sf001):
     from flowlens.plans import training as TR
