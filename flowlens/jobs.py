@@ -504,6 +504,17 @@ def detect_threats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def detect_threats_from_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw capture files to alerts, landing decoded packets, alerts and log records."""
+    return D.detect_threats_in_captures(
+        T.capture_files(spark, folder),
+        T.feature_csv(spark, folder),
+        T.model_manifests(spark, folder),
+        T.threat_classes(spark, folder),
+        run_dir(spark, "detect_threats_from_captures", folder),
+    )
+
+
 def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The GELF records of a detection run, as written to the alert log folder."""
     alerts = detect_threats(spark, folder)

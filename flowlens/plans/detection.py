@@ -25,6 +25,7 @@ from flowlens.operators import packets as P
 from flowlens.operators import scoring as S
 from flowlens.schema import FEATURES, LINE_KEY, WINDOW_KEY
 from flowlens.session import materialize
+from flowlens.sources import capture as CAP
 from flowlens.sources import feature_csv as CSV
 from flowlens.sources import manifests as M
 
@@ -191,6 +192,10 @@ class DetectionOutputs:
     def quarantine(self) -> str:
         return f"{self.root}/feature_csv_quarantine"
 
+    @property
+    def captures(self) -> str:
+        return f"{self.root}/captures"
+
 
 DETECTION_COLUMNS = (
     "capture_id",
@@ -217,23 +222,63 @@ def detect_threats(
     window_seconds: int = config.WINDOW_SECONDS,
     sink=None,
 ) -> DataFrame:
-    """Captures to per-window threat classes, attack scores and alert messages.
+    """Dissected frames to per-window threat classes, attack scores and alert messages.
 
-    Steps: land the decoded packets as a date-partitioned packet table; build
-    window features from it; scale each window together with all valid
-    training rows (so a window's inputs depend on its batch, as the models
-    were trained that way); report manifest names no column provides; score;
-    write the alerts table partitioned by capture; write the GELF log records
-    and hand them to ``sink`` if given. ``out_root`` must be a new folder for
-    this run. Returns the alerts as written.
+    Lands the frames as a date-partitioned packet table (``captures``
+    limits the run to some captures), then runs :func:`detect_in_packets`.
+    ``out_root`` must be a new folder for this run. Returns the alerts as
+    written.
     """
-    spark = frames.sparkSession
     out = DetectionOutputs(out_root)
     if captures is not None:
         frames = frames.filter(F.col("capture_id").isin(*captures))
     P.write_packet_table(P.packet_table(frames), out.packets)
-    packets = P.read_packet_table(spark, out.packets)
+    packets = P.read_packet_table(frames.sparkSession, out.packets)
+    return detect_in_packets(packets, lines, manifests, classes, out, models, window_seconds, sink)
+
+
+def detect_threats_in_captures(
+    files: DataFrame,
+    lines: DataFrame,
+    manifests: DataFrame,
+    classes: DataFrame,
+    out_root: str,
+    models: Models = Models(),
+    window_seconds: int = config.WINDOW_SECONDS,
+    sink=None,
+) -> DataFrame:
+    """Raw capture files to alerts, as the original detection script ran on its capture.
+
+    The files (a binary file table, one row per file) are decoded and landed
+    as a packet table with frame numbers running across each capture's
+    rotated files, then run through :func:`detect_in_packets`. ``out_root``
+    must be a new folder for this run. Returns the alerts as written.
+    """
+    out = DetectionOutputs(out_root)
+    CAP.land_captures(files, out.captures)
+    packets = CAP.as_packet_table(CAP.landed_packets(files.sparkSession, out.captures))
+    return detect_in_packets(packets, lines, manifests, classes, out, models, window_seconds, sink)
+
+
+def detect_in_packets(
+    packets: DataFrame,
+    lines: DataFrame,
+    manifests: DataFrame,
+    classes: DataFrame,
+    out: DetectionOutputs,
+    models: Models = Models(),
+    window_seconds: int = config.WINDOW_SECONDS,
+    sink=None,
+) -> DataFrame:
+    """A landed packet table (one row per packet) to alerts.
 
+    Steps: build window features; scale each window together with all valid
+    training rows (so a window's inputs depend on its batch, as the models
+    were trained that way); keep rejected feature lines; report manifest
+    names no column provides; score; write the alerts table partitioned by
+    capture; write the GELF log records and hand them to ``sink`` if given.
+    """
+    spark = packets.sparkSession
     opts = FeatureOptions(window_seconds=window_seconds, packets_unique=True)
     # read by the vocabulary report, the scaler fit and the scoring write
     windows = materialize(FT.window_features(packets, opts))

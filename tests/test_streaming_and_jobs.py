@@ -205,3 +205,25 @@ def test_trained_models_score_windows(spark, sf001):
     for r in scored:
         assert len(r.scores) == 7 and abs(sum(r.scores) - 1) < 1e-6
         assert r.predicted_class_1 in config.CLASS_LABELS and 0 <= r.binary_score <= 1
+
+
+def test_detection_from_captures_scores_every_capture_window(spark, sf0001):
+    from flowlens.sources import capture as CAP
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "run")
+    lines, manifests = T.feature_csv(spark, sf0001), T.model_manifests(spark, sf0001)
+    alerts = D.detect_threats_in_captures(
+        T.capture_files(spark, sf0001), lines, manifests, T.threat_classes(spark, sf0001), out
+    ).collect()
+    packets = CAP.as_packet_table(CAP.landed_packets(spark, os.path.join(out, "captures")))
+    scored = D.score_windows(packets, lines, manifests).collect()
+
+    def view(rows):
+        return {
+            (r.capture_id, r.window_start): (r.predicted_class_1, r.max_pred_val, r.predicted_class_2, r.binary_score, r.verdict)
+            for r in rows
+        }
+
+    assert len(alerts) == len(view(alerts)) > 0
+    assert view(alerts) == view(scored)
+    assert len(spark.read.text(os.path.join(out, "alert_log")).collect()) == 2 * len(alerts)
