@@ -24,6 +24,9 @@ from flowlens.operators.scoring import verdict
 from flowlens.schema import LINE_KEY
 from flowlens.sources import feature_csv as CSV
 
+# Every fifth line of each file is held out to check a trained model; a fixed
+# stride keeps held-out lines even in a file of a few lines, where a hashed
+# share can pick none.
 HOLDOUT_EVERY = 5
 
 
