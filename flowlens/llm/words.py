@@ -30,7 +30,10 @@ _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)
 
 @dataclass
 class Words:
-    """The words of some rows: word i is text[start[i]:end[i]]; row r has words first[r] to first[r + 1]."""
+    """The words of some rows: word i is text[start[i]:end[i]]; row r has words first[r] to first[r + 1].
+
+    The text ends with eight spare bytes or more.
+    """
 
     text: np.ndarray
     start: np.ndarray
@@ -95,7 +98,7 @@ def cut(column: pa.Array, word_bytes: np.ndarray) -> Words:
         hashed[longer] = mix(hashed[longer] * ODD + part)
         at += 8
         longer = longer[length[longer] > at]
-    return Words(text[:size], start, end, hashed, np.searchsorted(start, offsets))
+    return Words(text, start, end, hashed, np.searchsorted(start, offsets))
 
 
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +112,9 @@ def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     row_end = np.repeat(words.first[1:], np.diff(words.first))[:count]
     at = np.flatnonzero(row_end - np.arange(count) >= n)
     return mix(total[at]), at
+
+
+def beginnings(words: Words, n: int) -> np.ndarray:
+    """Hashes of the first n bytes, up to 8, of each word; 0 for shorter words."""
+    eight = np.ndarray((len(words.text) - 7,), "<u8", words.text, 0, (1,))
+    return np.where(words.end - words.start >= n, mix((eight[words.start] & _KEEP[n]) ^ np.uint64(n)), np.uint64(0))
