@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.graph import components
 from flowlens.llm.words import NOT_SPACE, ODD, cut, grams, mix, pieces
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import materialize
 
 #: Frequent grams whose counts shape the order. Others count as rare; results are the same with any number.
@@ -33,6 +34,10 @@ MOST_MATCHES = 8
 #: Cost of comparing a pair, in looked-up prefix grams.
 COMPARE_COST = 20
 LEADER_TURNS = 6
+#: Open pairs for each row of shared grams up to which leaders are of no use.
+FEW_PAIRS = 4
+#: Rows of two numbers that are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -160,6 +165,7 @@ def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) ->
     one = infos.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
     one = one.select(F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("one_key")).distinct()
     texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
+    one = broadcast_if_small(materialize(one), BROADCAST_ROWS)
     texts = texts.join(one, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key")), "left_semi")
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +205,7 @@ def similar_sets(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members = materialize(members.withColumn("component", F.coalesce("component", "set_id")))
         in_groups = members.groupBy("gram", "component").count().groupBy("gram")
         open_pairs = in_groups.agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
-        if turn == LEADER_TURNS or (open_pairs.agg(F.sum("pairs")).first()[0] or 0) <= rows:
+        if turn == LEADER_TURNS or (open_pairs.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * rows:
             break
         # Compare each set with the leader it shares most grams with, another one in each turn.
         leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "size", "place", "matches", "component"))
@@ -264,11 +270,13 @@ def keep_one(docs: DataFrame, **options: int) -> DataFrame:
     groups = near_duplicates(docs, **options).filter("group_id is not null").groupBy("group_id", "doc_id", "text_key").count()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "count")).alias("kept")
     kept = groups.groupBy("group_id").agg(first).select("kept.*").toDF("no_id", "kept_id", "kept_key", "rows").drop("no_id")
+    kept = materialize(kept)
     rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key"))
-    found = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
-    repeated = found.filter("rows > 1").dropDuplicates(["kept_id", "kept_key"])
+    found = rows.join(broadcast_if_small(kept, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
     blank = docs.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return found.filter("rows = 1").union(repeated).select("document.*").union(blank)
+    if not kept.filter("rows > 1").isEmpty():
+        found = found.filter("rows = 1").union(found.filter("rows > 1").dropDuplicates(["kept_id", "kept_key"]))
+    return found.select("document.*").union(blank)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

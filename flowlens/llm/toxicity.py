@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.words import ALPHANUMERIC, Words, beginnings, cut, pieces
+from flowlens.llm.words import ALPHANUMERIC, Words, beginnings, cut, grams, pieces
 from flowlens.session import materialize
 
 #: Letters that a sign may stand for.
@@ -138,16 +138,34 @@ class Markers:
     rest: float
 
 
-def learn(labelled: DataFrame, most_rows: int = 20_000, least_toxic: int = 8, least_share: float = 0.8) -> Markers:
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text of those whose smallest three-word hash is the same, as it mostly is for near copies."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, piece in pieces(batch["text"].fill_null("")):
+                words = cut(piece, ALPHANUMERIC)
+                hashes, at = grams(words, 3)
+                bounds = np.searchsorted(at, words.first)
+                least = [hashes[a:b].min() if b > a else words.hash[i:j].sum() for a, b, i, j in zip(bounds, bounds[1:], words.first, words.first[1:])]
+                part = batch.slice(row, len(piece))
+                yield pa.RecordBatch.from_arrays([part["text"], part["toxic"], pa.array(np.array(least, np.uint64).view(np.int64))], ["text", "toxic", "least"])
+
+    kind = sample.schema["toxic"].dataType.simpleString()
+    return sample.select("text", "toxic").mapInArrow(sign, f"text string, toxic {kind}, least bigint").dropDuplicates(["least", "toxic"])
+
+
+def learn(labelled: DataFrame, most_rows: int = 20_000, least_part: float = 0.01, least_share: float = 0.95) -> Markers:
     """Learn from labelled texts (doc_id, text, toxic), a fixed choice of about `most_rows` of them if there are more.
 
-    A word or beginning is a marker if it occurs in `least_toxic` toxic texts and
-    at least `least_share` of the texts that hold it are toxic. Without any toxic
-    rows there are no markers.
+    A word or beginning is a marker if it occurs in `least_part` of the toxic texts,
+    and in five at least (near copies count once), and `least_share` of the texts that hold it are toxic.
+    Without toxic rows there are no markers.
     """
     labelled = labelled.filter("toxic is not null")
     share = most_rows / max(most_rows, labelled.count())
-    sample = materialize(labelled.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share * 1_000_000))
+    sample = labelled.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
+    sample = materialize(_without_copies(sample))
     trigrams = character_model(sample)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +183,8 @@ def learn(labelled: DataFrame, most_rows: int = 20_000, least_toxic: int = 8, le
 
     counts = sample.select("text", "toxic").mapInArrow(count, "mark bigint, toxic bigint, texts bigint")
     counts = counts.groupBy("mark").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    found = counts.filter((F.col("toxic") >= least_toxic) & (F.col("toxic") >= least_share * F.col("texts")) & (F.col("mark") != 0)).toArrow()
+    least = max(5, least_part * sample.filter("toxic = 1").count())
+    found = counts.filter((F.col("toxic") >= least) & (F.col("toxic") >= least_share * F.col("texts")) & (F.col("mark") != 0)).toArrow()
     hashes = found["mark"].to_numpy().view(np.uint64)
     share = (found["toxic"].to_numpy() + 0.5) / (found["texts"].to_numpy() + 1)
     order = np.argsort(hashes)
