@@ -35,7 +35,7 @@ MOST_MATCHES = 8
 COMPARE_COST = 20
 LEADER_TURNS = 6
 #: Open pairs for each row of shared grams up to which leaders are of no use.
-FEW_PAIRS = 4
+FEW_PAIRS = 0.5
 #: Rows of two numbers that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -157,7 +157,9 @@ def shared_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     spread = F.when(F.col("common"), F.pmod("set_id", F.lit(4096))).otherwise(0)
     same = Window.partitionBy("gram", "spread")
     found = found.withColumn("spread", spread).withColumn("shared", F.min("set_id").over(same) != F.max("set_id").over(same))
-    return found.filter("common or shared").groupBy("gram", "set_id").agg(*[F.max(c).alias(c) for c in ("size", "place", "matches")])
+    found = found.filter("common or shared").groupBy("gram", "set_id").agg(*[F.max(c).alias(c) for c in ("size", "place", "matches")])
+    found = materialize(found)
+    return found.join(found.groupBy("gram").count().filter("count > 1").select("gram"), "gram")
 
 
 def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -179,11 +181,14 @@ def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) ->
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough."""
-    first, second = (sets.select(F.col("set_id").alias(c), F.col("grams").alias(f"grams_{c}")) for c in ("a", "b"))
+    """The pairs (a, b) of sets that are similar enough. Only sets in pairs are moved, to their partner b."""
+    pairs = materialize(pairs)
+    first = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a")).join(broadcast_if_small(pairs, BROADCAST_ROWS), "a")
+    second = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
+    second = second.join(broadcast_if_small(pairs.select("b").distinct(), BROADCAST_ROWS), "b", "left_semi")
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     either = F.size("grams_a") + F.size("grams_b") - both
-    return pairs.join(first, "a").join(second, "b").filter(both * 100 >= either * percent).select("a", "b")
+    return first.join(second, "b").filter(both * 100 >= either * percent).select("a", "b")
 
 
 def _may_be_similar(percent: int) -> Column:
