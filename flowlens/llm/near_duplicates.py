@@ -33,9 +33,9 @@ FLUSH = 4_000_000
 MOST_MATCHES = 8
 #: Cost of comparing a pair, in looked-up prefix grams.
 COMPARE_COST = 20
-LEADER_TURNS = 6
+LEADER_TURNS = 4
 #: Open pairs for each row of shared grams up to which leaders are of no use.
-FEW_PAIRS = 0.5
+FEW_PAIRS = 1
 #: Rows of two numbers that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
