@@ -167,8 +167,8 @@ def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) ->
     one = infos.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
     one = one.select(F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("one_key")).distinct()
     texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
-    one = broadcast_if_small(materialize(one), BROADCAST_ROWS)
-    texts = texts.join(one, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key")), "left_semi")
+    one = materialize(one)
+    texts = texts.join(broadcast_if_small(one, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key")), "left_semi")
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +177,8 @@ def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) ->
                 yield pa.RecordBatch.from_arrays([pa.array([set_id(x) for x in sets], pa.int64()), lists], ["set_id", "grams"])
 
     sets = texts.select("text").mapInArrow(compute, "set_id bigint, grams array<bigint>")
-    return materialize(sets.dropDuplicates(["set_id"]))
+    sets = materialize(sets)
+    return sets if sets.count() == one.count() else materialize(sets.dropDuplicates(["set_id"]))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
