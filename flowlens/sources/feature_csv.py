@@ -16,7 +16,7 @@ from flowlens.functions.columns import strip_space
 from flowlens.schema import FEATURES, LINE_KEY, TOP_LISTS
 
 FIELD_COUNT = 38
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD_END = "\x01"
 _INTEGER = r"^[+-]?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,7 +24,10 @@ _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 def _fields(line) -> F.Column:
     text = F.regexp_replace(line, "\r$", "")
-    parts = F.split(text, _COMMA_OUTSIDE_QUOTES, -1)
+    # Commas end a field where an even number of quotes follows; that is every second stretch between quotes.
+    from_end = F.reverse(F.split(text, '"', -1))
+    marked = F.transform(from_end, lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", _FIELD_END)).otherwise(s))
+    parts = F.split(F.array_join(F.reverse(marked), '"'), _FIELD_END, -1)
     return F.transform(parts, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
 
 
@@ -49,8 +52,8 @@ def _classified(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         "line",
         "fields",
-        (F.get(F.col("fields"), 1) == "Date").alias("is_header"),
-        valid.alias("is_valid"),
+        F.coalesce(F.get(F.col("fields"), 1) == "Date", F.lit(False)).alias("is_header"),
+        F.coalesce(valid, F.lit(False)).alias("is_valid"),
         ts.alias("parsed_ts"),
     )
 

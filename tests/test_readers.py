@@ -59,3 +59,14 @@ def test_json_lines_per_capture(spark):
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert sorted(x["_module"] for x in lines) == ["threat_detection", "unknown_threat_detection"]
     assert all(x["timestamp"] == 1772445630.0 and x["_window_start"] == "2026-03-02T10:00:30" for x in lines)
+
+
+def test_odd_feature_lines_are_quarantined(spark):
+    """The lines are made up for the test: one field, none, and very many quotes."""
+    from flowlens.sources.feature_csv import scan_feature_lines
+
+    texts = ["7", "", '"' * 40_000, ",Date,x"]
+    lines = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(texts)], "source_file string, line_no long, line string")
+    valid, quarantine = scan_feature_lines(lines)
+    assert valid.count() == 0
+    assert sorted(r.line_no for r in quarantine.collect()) == [0, 1, 2]
