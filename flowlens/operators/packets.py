@@ -73,7 +73,7 @@ def packet_table(frames: DataFrame) -> DataFrame:
 
 
 def write_packet_table(packets: DataFrame, path: str) -> None:
-    """Land a packet table as Parquet partitioned by the date of ``ts``, then capture.
+    """Land a packet table as Parquet partitioned by the date of ``ts``.
 
     ``path`` must not exist yet: a table is never written over. The
     ``rebalance`` hint gathers each day and capture into few, well-sized
@@ -83,7 +83,7 @@ def write_packet_table(packets: DataFrame, path: str) -> None:
     (
         packets.withColumn("date", F.to_date(F.col("ts")))
         .hint("rebalance", "date", "capture_id")
-        .write.partitionBy("date", "capture_id")
+        .write.partitionBy("date")
         .parquet(path)
     )
 
