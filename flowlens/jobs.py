@@ -526,19 +526,18 @@ def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-window volumes from the packet feed read as a stream."""
-    return SF.run_window_volumes(spark, folder, job_dir(spark, "streaming_window_features", folder), "packet_log.parquet")
+    return SF.run_window_volumes(spark, f"{folder}/packet_log.parquet", job_dir(spark, "streaming_window_features", folder))
 
 
 def streaming_detect_threats(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of windows scored as the packet feed arrives, with scaling bounds fitted beforehand."""
     return SD.run_detection_stream(
         spark,
-        folder,
+        f"{folder}/packet_log.parquet",
         T.feature_csv(spark, folder),
         T.model_manifests(spark, folder),
         T.threat_classes(spark, folder),
         job_dir(spark, "streaming_detect_threats", folder),
-        "packet_log.parquet",
     )
 
 

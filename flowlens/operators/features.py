@@ -1,16 +1,16 @@
 """Per-window traffic features.
 
-All numeric features of a window come from a single ``groupBy(capture_id,
-window_start).agg(...)``: counts and sums are conditional aggregates, the
-distinct counts are ``count_distinct`` (Catalyst expands them into one extra
-partial-aggregate stage), and ratios and means are derived afterwards with
-``try_divide``. Counting, summing and distinct stages all pre-aggregate before
-their shuffle, so a port-scan window with a third of all rows never lands on
-one task.
-
-The two top-protocol lists come from one count per window and protocol, ranked
-with ``row_number`` after a repartition by window so that the ranking window
-and the list assembly share one exchange.
+Packets are shuffled once, by flow (a protocol between two endpoints within a
+window), where copies are dropped and counts and byte totals are summed up.
+All numeric features of a window then come from a single
+``groupBy(capture_id, window_start).agg(...)`` over flows: sums, and
+``count_distinct``, which Catalyst expands into one extra partial-aggregate
+stage. Ratios and means are derived afterwards with ``try_divide``. Long flows
+are split, so a window with a third of all rows never lands on one task.
+
+The two top-protocol lists come from one count per window and protocol over the
+same flows, ranked with ``row_number`` after a repartition by window so that the
+ranking window and the list assembly share one exchange.
 """
 
 from __future__ import annotations
@@ -23,12 +23,18 @@ from flowlens.config import FeatureOptions
 from flowlens.functions import columns as C
 from flowlens.operators import packets as P
 from flowlens.operators import windows as W
-from flowlens.schema import COUNT_FEATURES, FEATURES, TOP_LISTS, WINDOW_KEY
+from flowlens.schema import FEATURES, TOP_LISTS, WINDOW_KEY
 
 
 # Columns the internal-traffic test reads.
 _INTERNAL = ("src_address", "dst_address", "protocol")
 
+# What tells one flow of a window from another.
+_FLOW = ("protocol", "src_address", "dst_address", "src_port", "dst_port")
+
+# Frame numbers of a capture that one stretch of a flow covers.
+STRETCH_FRAMES = 65_536
+
 # Input columns each window aggregate reads (besides capture and time).
 AGGREGATE_INPUTS = {
     "All_pairs_count": ("src_address", "dst_address"),
@@ -56,6 +62,20 @@ AGGREGATE_INPUTS = {
     "_internal_with_dst_port": ("dst_port", *_INTERNAL),
 }
 
+# Aggregates that copies of packets don't change.
+DISTINCT_COUNTS = {
+    "All_pairs_count",
+    "Internal_pairs_count",
+    "All_src_add_count",
+    "All_dst_add_count",
+    "All_src_ports_count",
+    "All_dst_ports_count",
+    "_internal_src",
+    "_internal_dst",
+    "_internal_src_ports",
+    "_internal_dst_ports",
+}
+
 # Ratios and means: numerator and divisor aggregate; null when the divisor is 0.
 DERIVED = {
     "Pairs_ratio": ("Internal_pairs_count", "All_pairs_count"),
@@ -92,39 +112,56 @@ def inputs_for(aggregates) -> tuple[str, ...]:
                              "http_method", "http_response") if c in cols)
 
 
-def prepared_packets(
-    packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, columns: tuple[str, ...] | None = None
+def window_flows(
+    packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, aggregates: list[str] | None = None
 ) -> DataFrame:
-    """Distinct packets with their window and, when its inputs are kept, the internal flag.
-
-    ``columns`` limits the packet columns read and deduplicated (the packet
-    key and time always stay), so a job needing two features scans two
-    columns; copies are identical rows, so deduplicating fewer columns is
-    still exact.
+    """Distinct packets of each window summed up per flow, a protocol between two endpoints.
+
+    ``aggregates`` limits the packet columns read and compared (the packet key
+    and time always stay), so a job needing two features scans two columns;
+    copies are identical rows, so comparing fewer columns is still exact.
+    Packets are shuffled once, by flow: copies meet there, and what follows
+    works on flows. A long flow is split by stretches of frame numbers, so
+    none is a hot key; a flow may thus have several rows. Where only distinct
+    values count, copies don't matter and are not looked for.
     """
-    keep = None if columns is None else ("ts", *columns)
-    if keep is not None:
-        packets = packets.select(*dict.fromkeys(["capture_id", "frame_no", *keep]))
+    names = list(AGGREGATE_INPUTS) if aggregates is None else aggregates
+    columns = inputs_for(names)
+    counted = any(name not in DISTINCT_COUNTS for name in names)
+    packets = packets.select(*dict.fromkeys(["capture_id", "frame_no", "ts", *columns]))
+    flow = [*WINDOW_KEY, *(c for c in _FLOW if c in columns)]
     if opts.skip_first:
-        unique = P.skip_first_packet(packets)
-    elif opts.packets_unique:
-        unique = packets
-    else:
-        unique = P.distinct_packets(packets)
-    windowed = W.with_window(unique, opts.window_seconds)
-    if all(c in windowed.columns for c in _INTERNAL):
-        windowed = windowed.withColumn("internal", C.is_internal(opts.prefix, opts.loose_dst))
-    return windowed
+        packets = P.skip_first_packet(packets)
+    packets = W.with_window(packets, opts.window_seconds)
+    if counted and not opts.skip_first and not opts.packets_unique:
+        packets = packets.withColumn("stretch", F.floor(F.col("frame_no") / F.lit(STRETCH_FRAMES)))
+        flow.append("stretch")
+        packets = packets.repartition(*flow).distinct()
+    length = F.col("length")
+    error = C.http_error_class(F.col("http_response"), opts.float_codes_only)
+    sums = {
+        "length": {"bytes": F.sum(length), "small": F.count_if(length < F.lit(opts.small_limit))},
+        "http_response": {"http_5xx": F.count_if(error == "5xx"), "http_4xx": F.count_if(error == "4xx")},
+        "http_method": {"other_http": F.count_if(C.is_unusual_method(F.col("http_method"), config.USUAL_HTTP_METHODS))},
+    }
+    chosen = {name: total for c in columns for name, total in sums.get(c, {}).items()}
+    flows = packets.groupBy(*flow).agg(F.count(F.lit(1)).alias("packets"), *[x.alias(name) for name, x in chosen.items()])
+    if all(c in columns for c in _INTERNAL):
+        flows = flows.withColumn("internal", C.is_internal(opts.prefix, opts.loose_dst))
+    return flows
 
 
-def _aggregate_columns(opts: FeatureOptions) -> dict:
+def _aggregate_columns() -> dict:
     internal = F.col("internal")
-    length = F.col("length")
     src, dst = F.col("src_address"), F.col("dst_address")
     src_port, dst_port = F.col("src_port"), F.col("dst_port")
 
-    def error():
-        return C.http_error_class(F.col("http_response"), opts.float_codes_only)
+    def total(column: str, *conditions: F.Column) -> F.Column:
+        """Sum over the flows that meet all conditions, 0 if none does."""
+        value = F.col(column)
+        for condition in conditions:
+            value = F.when(condition, value)
+        return F.coalesce(F.sum(value), F.lit(0))
 
     return {
         "All_pairs_count": lambda: F.count_distinct(src, dst),
@@ -133,36 +170,34 @@ def _aggregate_columns(opts: FeatureOptions) -> dict:
         "All_dst_add_count": lambda: F.count_distinct(dst),
         "All_src_ports_count": lambda: C.null_counted_distinct(src_port),
         "All_dst_ports_count": lambda: C.null_counted_distinct(dst_port),
-        "All_packets_sum": lambda: F.sum(length),
-        "Internal_packets_sum": lambda: F.coalesce(F.sum(F.when(internal, length)), F.lit(0)),
-        "All_packets_count": lambda: F.count(F.lit(1)),
-        "All_small_packet_count": lambda: F.count_if(length < F.lit(opts.small_limit)),
-        "Internal_packets_count": lambda: F.count_if(internal),
-        "ARP_count": lambda: F.count_if(F.col("protocol") == "ARP"),
-        "Internal_TCP_count": lambda: F.count_if(internal & (F.col("protocol") == "TCP")),
-        "SSH_count": lambda: F.count_if(F.col("protocol") == "SSH"),
-        "HTTP_5xx_count": lambda: F.count_if(error() == "5xx"),
-        "HTTP_4xx_count": lambda: F.count_if(error() == "4xx"),
-        "Other_HTTP_count": lambda: F.count_if(C.is_unusual_method(F.col("http_method"), config.USUAL_HTTP_METHODS)),
+        "All_packets_sum": lambda: F.sum("bytes"),
+        "Internal_packets_sum": lambda: total("bytes", internal),
+        "All_packets_count": lambda: total("packets"),
+        "All_small_packet_count": lambda: total("small"),
+        "Internal_packets_count": lambda: total("packets", internal),
+        "ARP_count": lambda: total("packets", F.col("protocol") == "ARP"),
+        "Internal_TCP_count": lambda: total("packets", internal, F.col("protocol") == "TCP"),
+        "SSH_count": lambda: total("packets", F.col("protocol") == "SSH"),
+        "HTTP_5xx_count": lambda: total("http_5xx"),
+        "HTTP_4xx_count": lambda: total("http_4xx"),
+        "Other_HTTP_count": lambda: total("other_http"),
         "_internal_src": lambda: F.count_distinct(F.when(internal, src)),
         "_internal_dst": lambda: F.count_distinct(F.when(internal, dst)),
         "_internal_src_ports": lambda: F.count_distinct(F.when(internal, src_port)),
         "_internal_dst_ports": lambda: F.count_distinct(F.when(internal, dst_port)),
-        "_internal_with_src_port": lambda: F.count_if(internal & src_port.isNotNull()),
-        "_internal_with_dst_port": lambda: F.count_if(internal & dst_port.isNotNull()),
+        "_internal_with_src_port": lambda: total("packets", internal, src_port.isNotNull()),
+        "_internal_with_dst_port": lambda: total("packets", internal, dst_port.isNotNull()),
     }
 
 
-def window_counts(
-    prepared: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, aggregates: list[str] | None = None
-) -> DataFrame:
-    """Counts, sums and distinct counts per non-empty window, in one aggregate.
+def window_counts(flows: DataFrame, aggregates: list[str] | None = None) -> DataFrame:
+    """Counts, sums and distinct counts per non-empty window, in one aggregate over its flows.
 
     Columns starting with ``_`` are helpers for the per-key means.
     """
-    builders = _aggregate_columns(opts)
+    builders = _aggregate_columns()
     names = list(AGGREGATE_INPUTS) if aggregates is None else aggregates
-    return prepared.groupBy(*WINDOW_KEY).agg(*[builders[a]().alias(a) for a in names])
+    return flows.groupBy(*WINDOW_KEY).agg(*[builders[a]().alias(a) for a in names])
 
 
 def derived_features() -> dict:
@@ -173,25 +208,25 @@ def derived_features() -> dict:
 def window_numbers(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS, features=FEATURES) -> DataFrame:
     """Numeric features of every non-empty window (no grid, no trimming)."""
     aggs = aggregates_for(features)
-    counts = window_counts(prepared_packets(packets, opts, inputs_for(aggs)), opts, aggs)
+    counts = window_counts(window_flows(packets, opts, aggs), aggs)
     derived = derived_features()
     return counts.select(*WINDOW_KEY, *[derived[f].alias(f) if f in derived else F.col(f) for f in features])
 
 
-def protocol_counts_by_window(prepared: DataFrame) -> DataFrame:
+def protocol_counts_by_window(flows: DataFrame) -> DataFrame:
     """Packets per window and protocol, over all and over internal packets."""
-    return prepared.groupBy(*WINDOW_KEY, "protocol").agg(
-        F.count(F.lit(1)).alias("packets"), F.count_if(F.col("internal")).alias("internal_packets")
+    return flows.groupBy(*WINDOW_KEY, "protocol").agg(
+        F.sum("packets").alias("packets"), F.sum(F.when(F.col("internal"), F.col("packets")).otherwise(0)).alias("internal_packets")
     )
 
 
-def top_protocol_lists(prepared: DataFrame, top_k: int = config.TOP_K) -> DataFrame:
+def top_protocol_lists(flows: DataFrame, top_k: int = config.TOP_K) -> DataFrame:
     """Up to ``top_k`` protocols per window, most packets first, ties by name.
 
     ``Top_5_internal_protocols`` is null for a window without internal
     packets. Windows come out only where a list exists.
     """
-    counts = protocol_counts_by_window(prepared)
+    counts = protocol_counts_by_window(flows)
     ranked = (
         counts.select(
             *WINDOW_KEY,
@@ -227,21 +262,20 @@ def window_features(
     """One feature row per capture and window, edges trimmed, gaps filled.
 
     Rows are the windows strictly between each capture's first and last
-    non-empty window. Counts and sums of an empty window are 0; its means,
+    non-empty window; a capture with fewer than three non-empty windows has none. Counts and sums of an empty window are 0; its means,
     ratios and lists are null.
     """
     aggs = aggregates_for(features)
-    columns = None if with_lists else inputs_for(aggs)
-    prepared = prepared_packets(packets, opts, columns)
-    counts = window_counts(prepared, opts, aggs)
-    # Copies and late rows cannot move a capture's first or last window, so
-    # the grid reads the packets before deduplication; only the first-packet
-    # option changes the set of packets and needs the prepared ones.
-    edges = prepared if opts.skip_first else W.with_window(packets, opts.window_seconds)
-    grid = W.window_grid(edges, opts.window_seconds, interior=True)
+    flows = window_flows(packets, opts, None if with_lists else aggs)
+    counts = window_counts(flows, aggs)
+    # Copies cannot add a window to a capture, so the grid reads the packets
+    # before copies are dropped; only the first-packet option changes the set
+    # of packets and needs the flows.
+    edges = flows if opts.skip_first else W.with_window(packets, opts.window_seconds)
+    grid = W.window_grid(edges.select(*WINDOW_KEY).distinct(), opts.window_seconds, interior=True, least_windows=3)
     joined = grid.join(counts, list(WINDOW_KEY), "left")
     if with_lists:
-        joined = joined.join(top_protocol_lists(prepared, opts.top_k), list(WINDOW_KEY), "left")
+        joined = joined.join(top_protocol_lists(flows, opts.top_k), list(WINDOW_KEY), "left")
     else:
         joined = joined.select("*", *[F.lit(None).cast("array<string>").alias(c) for c in TOP_LISTS])
     filled = joined.select(
@@ -267,12 +301,12 @@ def pair_protocol_counts(packets: DataFrame, seconds: int = config.WINDOW_SECOND
 
 
 def top_protocols(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    lists = top_protocol_lists(prepared_packets(packets, opts, _INTERNAL), opts.top_k)
+    lists = top_protocol_lists(window_flows(packets, opts, ["Internal_packets_count"]), opts.top_k)
     return lists.select(*WINDOW_KEY, TOP_LISTS[0])
 
 
 def top_internal_protocols(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPTIONS) -> DataFrame:
-    lists = top_protocol_lists(prepared_packets(packets, opts, _INTERNAL), opts.top_k)
+    lists = top_protocol_lists(window_flows(packets, opts, ["Internal_packets_count"]), opts.top_k)
     return lists.filter(F.col(TOP_LISTS[1]).isNotNull()).select(*WINDOW_KEY, TOP_LISTS[1])
 
 
@@ -288,6 +322,3 @@ def internal_share(packets: DataFrame, opts: FeatureOptions = config.DEFAULT_OPT
         "All_dst_ports_count",
     ]
     return window_features(packets, opts, with_lists=False, features=tuple(cols)).select(*WINDOW_KEY, *cols)
-
-
-COUNT_COLUMNS = COUNT_FEATURES

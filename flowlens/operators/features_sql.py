@@ -106,12 +106,13 @@ _TOPS = """pc AS (
 )"""
 
 
-def _grid(seconds: int = 30, interior: bool = True) -> str:
+def _grid(seconds: int = 30, interior: bool = True, least_windows: int = 1) -> str:
     lo, hi = ("min(window_start) + INTERVAL {s} SECOND", "max(window_start) - INTERVAL {s} SECOND") if interior else (
         "min(window_start)", "max(window_start)")
     lo, hi = lo.format(s=seconds), hi.format(s=seconds)
     return f"""b AS (
   SELECT capture_id, {lo} AS lo, {hi} AS hi FROM c GROUP BY capture_id
+  HAVING count(DISTINCT window_start) >= {least_windows}
 ), g AS (
   SELECT capture_id, unnest(generate_series(lo, hi, INTERVAL {seconds} SECOND)) AS window_start
   FROM b WHERE lo <= hi
@@ -120,7 +121,7 @@ def _grid(seconds: int = 30, interior: bool = True) -> str:
 
 def window_features_sql(legacy: bool = False, seconds: int = 30) -> str:
     filled = ",\n    ".join(f"coalesce(c.{n}, 0) AS {n}" for n in _COUNT_NAMES)
-    return f"""WITH {_packets(legacy, seconds)}, {_counts(legacy)}, {_TOPS}, {_grid(seconds)},
+    return f"""WITH {_packets(legacy, seconds)}, {_counts(legacy)}, {_TOPS}, {_grid(seconds, least_windows=3)},
 f AS (
   SELECT g.capture_id, g.window_start,
     {filled},

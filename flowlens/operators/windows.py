@@ -30,13 +30,17 @@ def tumbling_window_counts(packets: DataFrame, seconds: int = config.WINDOW_SECO
 
 
 def capture_bounds(windows: DataFrame) -> DataFrame:
-    """First and last non-empty window of each capture."""
+    """First and last non-empty window of each capture, and the number of its rows."""
     return windows.groupBy("capture_id").agg(
-        F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
-def window_grid(windows: DataFrame, seconds: int = config.WINDOW_SECONDS, interior: bool = False) -> DataFrame:
+def window_grid(
+    windows: DataFrame, seconds: int = config.WINDOW_SECONDS, interior: bool = False, least_windows: int = 1
+) -> DataFrame:
     """Every window of each capture between its first and last non-empty one.
 
     ``windows`` holds ``capture_id`` and ``window_start`` of packets or of
@@ -44,14 +48,23 @@ def window_grid(windows: DataFrame, seconds: int = config.WINDOW_SECONDS, interi
     directly and the bounds come from a partial aggregate of the scan. With
     ``interior`` the first and last window are left out, which trims the
     possibly partial edges by time; a capture spanning two windows or fewer
-    then has none.
+    then has none. Captures with fewer than ``least_windows`` rows are left
+    out, which takes one row per non-empty window.
+
+    The series is laid out by days first and spread over tasks before each day
+    gets its windows, so that a packet with a time far off doesn't put millions
+    of windows into one row.
     """
     step = C.interval_seconds(seconds)
-    bounds = capture_bounds(windows)
+    bounds = capture_bounds(windows).filter(F.col("n_rows") >= least_windows)
     start, stop = F.col("first_window"), F.col("last_window")
     if interior:
         start, stop = start + step, stop - step
-    return bounds.filter(start <= stop).select("capture_id", F.explode(F.sequence(start, stop, step)).alias("window_start"))
+    day = F.expr("INTERVAL 1 DAY")
+    days = bounds.select("capture_id", start.alias("start"), stop.alias("stop")).filter("start <= stop")
+    days = days.select("capture_id", "stop", F.explode(F.sequence("start", "stop", day)).alias("start"))
+    days = days.repartition("capture_id", "start").withColumn("day_stop", F.least("stop", F.col("start") + day - step))
+    return days.select("capture_id", F.explode(F.sequence("start", "day_stop", step)).alias("window_start"))
 
 
 def gap_filled_counts(packets: DataFrame, seconds: int = config.WINDOW_SECONDS, interior: bool = False) -> DataFrame:
@@ -69,7 +82,7 @@ def trim_edge_windows(windows: DataFrame, seconds: int = config.WINDOW_SECONDS)
     return (
         windows.join(bounds, "capture_id")
         .filter((F.col("window_start") > F.col("first_window")) & (F.col("window_start") < F.col("last_window")))
-        .drop("first_window", "last_window")
+        .drop("first_window", "last_window", "n_rows")
     )
 
 

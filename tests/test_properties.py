@@ -27,6 +27,8 @@ def brute_force(rows, seconds=30):
     out = {}
     for cap in {k[0] for k in windows}:
         starts = sorted(k[1] for k in windows if k[0] == cap)
+        if len(starts) < 3:
+            continue
         t = starts[0] + dt.timedelta(seconds=seconds)
         while t < starts[-1]:
             out[(cap, t)] = _features(windows.get((cap, t), []))

@@ -16,6 +16,7 @@ from flowlens import config, jobs
 from flowlens.operators import features as FT
 from flowlens.plans import detection as D
 from flowlens.sinks import gelf
+from flowlens.schema import PACKET_SCHEMA
 from flowlens.sources import tables as T
 from flowlens.streaming import features as SF
 
@@ -70,6 +71,28 @@ def test_stream_emits_closed_windows_once(spark, sf001):
     assert emitted.count() == emitted.select("capture_id", "window_start").distinct().count() > 0
 
 
+def test_streams_read_a_table_of_part_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("feature_csv", "model_manifests", "threat_classes"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    os.symlink(_split_feed(sf001, 3), os.path.join(folder, "packet_log.parquet"))
+    late = _late_windows(sf001)
+    one, parts = ({r[:2]: r for r in spark_rows(jobs.streaming_window_features(spark, f))} for f in (sf001, folder))
+    assert {k: v for k, v in one.items() if k not in late} == {k: v for k, v in parts.items() if k not in late}
+    assert jobs.streaming_detect_threats(spark, folder).count() > 0
+
+
+def test_capture_of_two_busy_windows_has_no_feature_row(spark):
+    start = dt.datetime(2024, 1, 1)
+
+    def windows(*seconds):
+        rows = [("c", i, start + dt.timedelta(seconds=s), "TCP", "10.0.0.1", "10.0.0.2", 1, 2, 60, "", "") for i, s in enumerate(seconds)]
+        return FT.window_features(spark.createDataFrame(rows, PACKET_SCHEMA)).count()
+
+    assert windows(0, 120) == 0
+    assert windows(0, 60, 120) == 3
+
+
 def test_approx_counts_within_bounds(spark, sf001):
     ports = {(r.capture_id, r.window_start): r for r in jobs.approx_distinct_ports(spark, sf001).collect()}
     hosts = {(r.capture_id, r.window_start): r for r in jobs.approx_distinct_hosts(spark, sf001).collect()}
@@ -153,7 +176,7 @@ def test_streaming_window_state_finishes_to_batch_counts(spark, sf001):
     packets = T.packet_log(spark, sf001)
     finished = {(r.capture_id, r.window_start): r for r in SD.finish_windows(SD.protocol_window_state(packets)).collect()}
     exact = {(r.capture_id, r.window_start): r for r in FT.window_numbers(packets).collect()}
-    lists = {(r.capture_id, r.window_start): r for r in FT.top_protocol_lists(FT.prepared_packets(packets)).collect()}
+    lists = {(r.capture_id, r.window_start): r for r in FT.top_protocol_lists(FT.window_flows(packets)).collect()}
     assert finished.keys() == exact.keys()
     exact_columns = ["All_packets_count", "All_packets_sum", "Internal_packets_count", "Internal_packets_sum",
                      "All_src_ports_count", "All_dst_ports_count", "ARP_count", "Internal_TCP_count", "SSH_count",
