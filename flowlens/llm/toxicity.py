@@ -27,13 +27,18 @@ from flowlens.session import materialize
 #: Letters that a sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "€": "e"}
 SPACING = " .-_*"
-SPACED_OUT = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*]{1,2}[^\W_](?!\w)){3,}")
+#: Four letters, digits or signs or more, each by itself.
+SPACED_OUT = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|€])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|€])(?![^\W_])){3,}")
 TOKEN = re.compile(r"[\w@$!|€]+")
-#: A letter three times, or signs within or before letters.
-DISGUISED = re.compile(r"([^\W\d_])\1\1|(?:^|[^\W\d_])[0134578@$!|€9]+[^\W\d_]")
-_codes = np.arange(256)
-_LETTER = (_codes >= 0x61) & (_codes <= 0x7A)
-_SIGN = np.isin(_codes, [ord(c) for c in STANDS_FOR if ord(c) < 128])
+#: A letter three times, or signs before, within or after letters.
+DISGUISED = re.compile(r"([^\W\d_])\1\1|(?:^|[^\W\d_])[0134578@$!|€9]+[^\W\d_]|[^\W\d_][0134578@$!|€9]+(?![^\W_])")
+_unspaced = str.maketrans("", "", SPACING)
+#: By character, all beyond ASCII as one: whether it may be a letter, a sign, spacing.
+_codes = np.arange(129)
+_LETTER = ((_codes >= 0x61) & (_codes <= 0x7A)) | (_codes == 128)
+_SIGN = np.isin(_codes, [ord(c) for c in STANDS_FOR])
+_SINGLE = _LETTER | _SIGN | ((_codes >= 0x30) & (_codes <= 0x39))
+_SPACING = np.isin(_codes, [ord(c) for c in SPACING])
 #: Log probabilities of the channel: a letter as a sign, a repeated letter, a sign meant as itself.
 AS_SIGN, REPEATED, ITSELF = math.log(0.05), math.log(0.2), math.log(0.001)
 UNSEEN = math.log(1e-6)
@@ -49,19 +54,17 @@ class Restorer:
         self.log_p = log_p
         self.word = lru_cache(maxsize=100_000)(self._word)
 
-    def _word(self, seen: str) -> str:
+    def _word(self, seen: str, doubled: bool) -> str:
+        """The likeliest spelling; `doubled` says that a letter seen just twice is meant twice."""
         paths = {"  ": (0.0, None)}  # by the last two letters: score and the chain of letters so far
         for at, c in enumerate(seen):
             after: dict[str, tuple] = {}
-            spaced = c in SPACING
             choices = [(x, AS_SIGN) for x in STANDS_FOR.get(c, "")] + [(c, ITSELF if c in STANDS_FOR else 0.0)]
+            stretched = at and (not doubled or c * 3 in seen[max(0, at - 2) : at + 3])
             for last, (score, chain) in paths.items():
-                if spaced:
-                    options = [(last, score, chain)]
-                else:
-                    options = [(last[1] + x, score + cost + self.log_p.get(last + x, UNSEEN), (x, chain)) for x, cost in choices]
-                    if at and any(x == last[1] for x, _ in choices):
-                        options.append((last, score + REPEATED, chain))
+                options = [(last[1] + x, score + cost + self.log_p.get(last + x, UNSEEN), (x, chain)) for x, cost in choices]
+                if stretched and any(x == last[1] for x, _ in choices):
+                    options.append((last, score + REPEATED, chain))
                 for key, total, letters in options:
                     if key not in after or total > after[key][0]:
                         after[key] = total, letters
@@ -73,9 +76,15 @@ class Restorer:
             chain = chain[1]
         return "".join(reversed(letters))
 
+    def readings(self, seen: str) -> str:
+        """What a disguised word may mean: two equal letters as two or one, `!` and `|` at the end as letters or not."""
+        seen = seen.translate(_unspaced)
+        return " ".join(dict.fromkeys(self.word(form, doubled) for form in (seen, seen.rstrip("!|")) for doubled in (True, False)))
+
     def text(self, text: str) -> str:
-        text = SPACED_OUT.sub(lambda m: self.word(m[0]), text.lower())
-        return TOKEN.sub(lambda m: self.word(m[0]) if DISGUISED.search(m[0]) else m[0], text)
+        """The text in lower case with the readings of disguised words; words not spaced out also stay as they are."""
+        text = SPACED_OUT.sub(lambda m: f" {self.readings(m[0])} ", text.lower())
+        return TOKEN.sub(lambda m: f"{m[0]} {self.readings(m[0])}" if DISGUISED.search(m[0]) else m[0], text)
 
 
 def character_model(docs: DataFrame, trigrams: int = 200_000) -> dict[str, float]:
@@ -103,27 +112,28 @@ def _marks(words: Words) -> Iterator[np.ndarray]:
         yield beginnings(words, n)
 
 
-def maybe_disguised(words: Words) -> np.ndarray:
-    """Rows that may hold disguised words: a letter three times, a sign before a letter, or four single letters."""
-    text = words.text
-    letter, sign = _LETTER[text], _SIGN[text]
-    thrice = letter[2:] & (text[2:] == text[1:-1]) & (text[1:-1] == text[:-2])
-    before = sign[:-1] & letter[1:]
-    single = (words.end - words.start == 1) & letter[words.start]
-    four = single[3:] & single[2:-1] & single[1:-2] & single[:-3] if len(single) > 3 else single[:0]
-    places = np.concatenate((np.flatnonzero(thrice), np.flatnonzero(before) + 1, words.start[np.flatnonzero(four)]))
-    found = np.searchsorted(words.start, places, "right") - 1
-    return np.unique(np.searchsorted(words.first, np.maximum(found, 0), "right") - 1)
+def maybe_disguised(texts: list[str]) -> np.ndarray:
+    """Rows of lower-case texts that may hold disguised words, among them all that SPACED_OUT or DISGUISED match.
+
+    They have a letter three times, a sign beside a letter, or two single characters
+    in a row with spacing around them. All characters beyond ASCII count as letters.
+    """
+    chars = np.frombuffer("\n".join([*texts, "\n\n\n"]).encode("utf-32-le"), np.uint32)
+    kind = np.minimum(chars, 128)
+    letter, sign, spacing = _LETTER[kind], _SIGN[kind] | (chars == ord("€")), _SPACING[kind]
+    thrice = letter[2:] & (chars[2:] == chars[1:-1]) & (chars[1:-1] == chars[:-2])
+    beside = (sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:])
+    alone = spacing[:-2] & _SINGLE[kind][1:-1] & spacing[2:]
+    two = alone[:-3] & (alone[2:-1] | alone[3:])
+    places = np.concatenate([np.flatnonzero(x) for x in (thrice, beside, two)])
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return np.unique(np.searchsorted(ends, places, "right"))
 
 
 def _restored(texts: pa.Array, restorer: Restorer) -> Words:
-    """The words of the texts, with disguised ones restored."""
-    words = cut(texts, ALPHANUMERIC)
-    rows = maybe_disguised(words) if len(words.hash) else []
-    if not len(rows):
-        return words
-    new = texts.to_pylist()
-    for row in rows:
+    """The words of the texts in lower case, with disguised ones restored."""
+    new = [text.lower() for text in texts.to_pylist()]
+    for row in maybe_disguised(new):
         new[row] = restorer.text(new[row])
     return cut(pa.array(new, pa.large_string()), ALPHANUMERIC)
 

@@ -175,6 +175,18 @@ def test_disguised_words_are_restored(spark):
     assert [r.predicted for r in scored] == [1, 1, 1, 0, 0, 0]
 
 
+def test_every_kind_of_disguise_is_restored(spark):
+    """The insults and their spellings are made up for the test."""
+    insults = ["shit", "ass", "idiot", "идиот", "βλάκας"]
+    rows = [(i, f"plain words number {i} " + (f"you {insults[i % 5]}" if i % 2 else "you friend, as it is"), i % 2) for i in range(600)]
+    markers = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    disguised = ["s h 1 t", "1 d 1 o t", "s h ! t", "i_d_i_o_t", "и д и о т", "ИДИооОТ", "β λ ά κ α ς", "βλάααακας", "shi7", "a55", "a$$", "A$$!", "ass!"]
+    clean = ["as!", "1 2 3 4", "friend1", "it is 5!", "a friend!!!"]
+    new = spark.createDataFrame(list(enumerate(f"see {t}, friend" for t in disguised + clean)), "doc_id long, text string")
+    scored = toxicity.score_toxicity(new, markers).filter("predicted = 1").collect()
+    assert sorted(r.document.doc_id for r in scored) == list(range(len(disguised)))
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     """The personal data is made up for the test."""
     rows = [(1, "Mr. John Smith met Mrs Smith at a.b@mail.example.com, 4041 8949 7460 8795", "s"), (2, "A.B@MAIL.EXAMPLE.COM 4041894974608795 10.0.0.1", None)]
