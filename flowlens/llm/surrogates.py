@@ -31,7 +31,8 @@ SYLLABLES = {
 }
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
-_NAME = r"\.? (?:\p{Lu}[\p{L}'-]+ )?\p{Lu}[\p{L}'-]+"
+TITLES = rf"(?:(?:{MALE}|{FEMALE})\.? )"
+_NAME = r"(?:\p{Lu}[\p{L}'-]+ )?\p{Lu}[\p{L}'-]+"
 #: Each type's pattern, by order of preference. None begins within a word or number.
 TYPES = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -39,8 +40,7 @@ TYPES = {
     "ip": r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
     "card": r"(?:\d{16}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}))(?!\p{N})",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\p{N})",
-    "man": rf"(?:{MALE}){_NAME}",
-    "woman": rf"(?:{FEMALE}){_NAME}",
+    "name": rf"{TITLES}{_NAME}",
 }
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TYPES.values())})"
 
@@ -57,21 +57,35 @@ def _script(text: Column) -> Column:
 
 
 def describe(found: DataFrame) -> DataFrame:
-    """Add type, family, script and plain form to distinct entities as they are written (surface)."""
+    """Add family (type), script and plain form to distinct entities as they are written (surface); a name's is the last word."""
     surface = F.col("surface")
     kind = _either([(surface.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in TYPES.items()], F.lit("phone"))
-    found = found.withColumn("type", kind).withColumn("script", _script(surface))
+    found = found.withColumn("family", kind).withColumn("script", _script(surface))
     digits = F.regexp_replace(surface, r"[^\d]", "")
     last_name = F.lower(F.regexp_extract(surface, r"([\p{L}'-]+)$", 1))
     by_type = [
-        (F.col("type") == "email", F.lower(surface)),
-        (F.col("type") == "secret", F.regexp_extract(surface, r"([^\s=:\"]+)$", 1)),
-        (F.col("type") == "ip", surface),
-        (F.col("type").isin("man", "woman"), last_name),
+        (F.col("family") == "email", F.lower(surface)),
+        (F.col("family") == "secret", F.regexp_extract(surface, r"([^\s=:\"]+)$", 1)),
+        (F.col("family") == "ip", surface),
+        (F.col("family") == "name", last_name),
     ]
-    # Both genders share family names.
-    family = F.when(F.col("type").isin("man", "woman"), "name").otherwise(F.col("type"))
-    return found.withColumn("plain", _either(by_type, digits)).withColumn("family", family)
+    return found.withColumn("plain", _either(by_type, digits))
+
+
+def _title() -> Column:
+    return F.regexp_extract("surface", f"^{TITLES}+", 0)
+
+
+def _words_before_last() -> Column:
+    """The words between title and family name, each with the space after it."""
+    return F.regexp_extract_all(F.substr("surface", F.length(_title()) + 1), F.lit(r"([\p{L}'-]+ )"), F.lit(1))
+
+
+def given_names(found: DataFrame) -> DataFrame:
+    """The given names in described entities: (surface, family, script, plain), where family tells the gender."""
+    names = found.filter("family = 'name'").select("surface", F.explode(_words_before_last()).alias("word"))
+    gender = F.when(_title().rlike(rf"(?:^| )(?:{MALE})\.? "), "given m").otherwise("given f")
+    return names.select("surface", gender.alias("family"), _script(F.col("word")).alias("script"), F.lower(F.trim("word")).alias("plain"))
 
 
 def _draw(key: str, turn: int) -> Column:
@@ -109,14 +123,22 @@ def _draw(key: str, turn: int) -> Column:
     middle = F.substr("plain", F.length(head) + 1, F.length("plain") - F.length(kept))
     spelled = F.concat(head, F.array_join(F.transform(F.split(middle, ""), like), ""), tail)
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (number(i) % 223 + 1).cast("string"))
-    # Later turns take longer names, so that names never run out.
-    syllables = F.sequence(F.lit(0), F.lit(2 + turn // 2))
 
-    def spoken(parts: str) -> Column:
-        return F.array_join(F.transform(syllables, lambda i: F.element_at(F.split(F.lit(parts), " "), number(i) % 16 + 1)), "")
+    def spoken(syllables: int) -> Column:
+        def word(parts: str) -> Column:
+            each = F.sequence(F.lit(1), F.lit(syllables))
+            return F.array_join(F.transform(each, lambda i: F.element_at(F.split(F.lit(parts), " "), number(i - 1) % 16 + 1)), "")
+
+        return _either([(F.col("script") == s, word(parts)) for s, parts in SYLLABLES.items()], word(SYLLABLES["latin"]))
 
-    name = _either([(F.col("script") == s, spoken(parts)) for s, parts in SYLLABLES.items()], spoken(SYLLABLES["latin"]))
-    return F.when(F.col("family") == "ip", F.array_join(octets, ".")).when(F.col("family") == "name", name).otherwise(spelled)
+    def known(names: str) -> Column:
+        return F.element_at(F.split(F.lit(names.lower()), " "), number(F.lit(40)) % len(names.split()) + 1)
+
+    given = _either([(F.concat("script", F.substr("family", F.lit(6))) == k, known(names)) for k, names in GIVEN_NAMES.items()], F.lit(""))
+    # Later turns take longer names, so that names never run out.
+    name, given = spoken(3 + turn // 2), F.concat(given, spoken(turn)) if turn else given
+    by_family = F.when(F.col("family") == "ip", F.array_join(octets, ".")).when(F.col("family") == "name", name)
+    return by_family.when(F.col("family").startswith("given"), given).otherwise(spelled)
 
 
 def assign(found: DataFrame, key: str, most_turns: int = 60) -> DataFrame:
@@ -140,7 +162,7 @@ def assign(found: DataFrame, key: str, most_turns: int = 60) -> DataFrame:
     raise ValueError(f"{left.count()} entities have no surrogate after {most_turns} turns")
 
 
-def _written(key: str) -> Column:
+def _written() -> Column:
     """The surrogate in the form in which the entity is written."""
     surface, surrogate = F.col("surface"), F.col("surrogate")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
@@ -151,21 +173,15 @@ def _written(key: str) -> Column:
             c.rlike(r"\d"), F.struct(F.concat(s["text"], F.substr(surrogate, s["next"], F.lit(1))).alias("text"), (s["next"] + 1).alias("next"))
         ).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["next"].alias("next"))),
     )["text"]
-    title = F.regexp_extract(surface, r"^([\p{L}]+\.? )", 1)
-    given = F.regexp_extract(surface, r"^[\p{L}]+\.? ([\p{L}'-]+ )[\p{L}'-]+$", 1)
-    gender = F.when(F.col("type") == "man", " m").otherwise(" f")
-    which = F.pmod(F.xxhash64(F.lit(key), F.lower(given)), F.lit(8)).cast("int") + 1
-    new_given = _either(
-        [(F.concat("script", gender) == k, F.element_at(F.split(F.lit(names), " "), which)) for k, names in GIVEN_NAMES.items()], F.lit("")
-    )
-    person = F.concat(title, F.when(given != "", F.concat(new_given, F.lit(" "))).otherwise(""), F.initcap(surrogate))
+    given = F.transform(_words_before_last(), lambda word: F.concat(F.initcap(F.element_at("given", F.lower(F.trim(word)))), F.lit(" ")))
+    person = F.concat(_title(), F.array_join(given, ""), F.initcap(surrogate))
     secret = F.concat(F.substr(surface, F.lit(1), F.length(surface) - F.length("plain")), surrogate)
     email = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(surrogate)
     return (
-        F.when(F.col("type") == "email", email)
-        .when(F.col("type") == "secret", secret)
-        .when(F.col("type") == "ip", surrogate)
-        .when(F.col("type").isin("man", "woman"), person)
+        F.when(F.col("family") == "email", email)
+        .when(F.col("family") == "secret", secret)
+        .when(F.col("family") == "ip", surrogate)
+        .when(F.col("family") == "name", person)
         .otherwise(filled)
     )
 
@@ -181,7 +197,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     used = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(hits)).alias("surface"))
     used = materialize(used.distinct())
     found = materialize(describe(used.select("surface").distinct()))
-    new = found.join(assign(found, key), ["family", "plain"]).select("surface", _written(key).alias("written"))
+    given, entity = materialize(given_names(found)), ["family", "script", "plain"]
+    assigned = assign(found.select(*entity).union(given.select(*entity)), key)
+    given = given.distinct().join(assigned, ["family", "plain"]).groupBy("surface")
+    given = given.agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("given"))
+    new = found.join(assigned, ["family", "plain"]).join(given, "surface", "left").select("surface", _written().alias("written"))
     by_text = used.join(new, "surface").groupBy("text_key")
     by_text = by_text.agg(F.map_from_entries(F.collect_list(F.struct("surface", "written"))).alias("new"))
 

@@ -200,6 +200,17 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert (mail.lower(), card) == (first[4], first[5].replace(" ", ""))
 
 
+def test_people_of_one_family_stay_apart(spark):
+    """The names are made up for the test."""
+    given = ["John", "Peter", *(f"Jo{a}{b}" for a in "abcdefg" for b in "klmno")]
+    people = [f"{title} {name} Smith" for title in ("Mr", "Mrs") for name in given] + ["Господин Юрий Smith", "Mr Smith"]
+    docs = spark.createDataFrame([(i, f"{p}; {p}") for i, p in enumerate(people)], "doc_id long, text string")
+    new = [r.text.split("; ") for r in surrogates.replace_entities(docs, "key").collect()]
+    assert all(a == b and re.fullmatch(r"\w+( \w+)? \w+", a) for a, b in new)
+    assert len({a for a, _ in new}) == len(people) and len({a.split()[-1] for a, _ in new}) == 1
+    assert not {w for a, _ in new for w in a.split()[1:]} & {"Smith", "Юрий", *given}
+
+
 def test_rollup_counts_each_batch_once(spark):
     counts = spark.createDataFrame([(1, "a", None, "v1", 5), (2, "a", None, "v1", 7)], "doc_id long, source string, lang string, tokenizer string, tokens long")
     rollup = token_rollup.TokenRollup(spark, run_dir(spark, "rollup-test"))
