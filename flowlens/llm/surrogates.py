@@ -9,13 +9,19 @@ nobody else can link surrogates of different runs to the people behind them.
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.session import materialize
 
-#: Forms of address, which tell the gender of the name that follows.
-MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
+#: Forms of address that tell the gender of the name that follows, and those that don't.
+MALE = r"Mr|Mister|Sir|Lord|Herrn?|Monsieur|(?<!\p{L}\.)M(?=\.)|Señor|Sr|Don|Господин|Г-н|г-н|Κύριος|Κύριο|Κος"
+FEMALE = r"Mrs|Ms|Miss|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Dra|Госпожа|Г-жа|г-жа|Κυρία|Κα"
+OTHER = r"Dr|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professorin|Professeur|Profesora?|Доктор|Профессор|Δρ|Καθηγητής|Καθηγήτρια"
 GIVEN_NAMES = {
     "latin m": "Adam Bruno Carl David Emil Felix Hugo Jonas Leo Marco Noah Oscar Paul Simon Tomas Victor",
     "latin f": "Alma Bella Clara Diana Elena Flora Hanna Irene Julia Laura Maria Nora Olivia Paula Sara Vera",
@@ -31,15 +37,19 @@ SYLLABLES = {
 }
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
-TITLES = rf"(?:(?:{MALE}|{FEMALE})\.? )"
-_NAME = r"(?:\p{Lu}[\p{L}'-]+ )?\p{Lu}[\p{L}'-]+"
+TITLES = rf"(?:(?:{MALE}|{FEMALE}|{OTHER})\.? (?:(?:{OTHER})\.? )*)"
+#: What may stand before a family name: initials, names and the small words between them.
+INITIALS = r"(?:\p{Lu}\.(?:-?\p{Lu}\.)* ?|\p{Lu} )"
+SMALL = r"(?:(?:von|vom|van|der|den|zu|zum|zur|de|del|della|di|da|dos|du|des|la|las|le|los|y|e|bin|ibn|al|el|ter|ten) )"
+WORD = r"\p{Lu}[\p{L}'’-]+"
+_NAME = rf"(?:{INITIALS}|{WORD} |{SMALL})*{WORD}"
 #: Each type's pattern, by order of preference. None begins within a word or number.
 TYPES = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?:AKIA[0-9A-Z]{16}|(?i:password|passwd|pwd|token|api_key|secret)(?: ?[=:] ?)\"?[\p{L}\p{N}+/_-]{8,})(?![\p{L}\p{N}])",
     "ip": r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
     "card": r"(?:\d{16}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}))(?!\p{N})",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\p{N})",
+    "phone": r"(?:\+\d(?:[ ./()-]{0,3}\d){7,14}|(?:\(\d{3}\)[ .-]?|\(?\d{3}\)?[ .-])\d{3}[ .-]\d{4})(?!\p{N})",
     "name": rf"{TITLES}{_NAME}",
 }
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TYPES.values())})"
@@ -62,7 +72,7 @@ def describe(found: DataFrame) -> DataFrame:
     kind = _either([(surface.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in TYPES.items()], F.lit("phone"))
     found = found.withColumn("family", kind).withColumn("script", _script(surface))
     digits = F.regexp_replace(surface, r"[^\d]", "")
-    last_name = F.lower(F.regexp_extract(surface, r"([\p{L}'-]+)$", 1))
+    last_name = F.lower(F.regexp_extract(surface, r"([\p{L}'’-]+)$", 1))
     by_type = [
         (F.col("family") == "email", F.lower(surface)),
         (F.col("family") == "secret", F.regexp_extract(surface, r"([^\s=:\"]+)$", 1)),
@@ -73,19 +83,35 @@ def describe(found: DataFrame) -> DataFrame:
 
 
 def _title() -> Column:
-    return F.regexp_extract("surface", f"^{TITLES}+", 0)
+    return F.regexp_extract("surface", f"^{TITLES}", 0)
 
 
 def _words_before_last() -> Column:
-    """The words between title and family name, each with the space after it."""
-    return F.regexp_extract_all(F.substr("surface", F.length(_title()) + 1), F.lit(r"([\p{L}'-]+ )"), F.lit(1))
+    """The initials, names and small words between title and family name, each with the space after it."""
+    return F.regexp_extract_all(F.substr("surface", F.length(_title()) + 1), F.lit(f"({INITIALS}|{WORD} |{SMALL})"), F.lit(1))
+
+
+def _other_initials(key: str) -> tuple[str, str]:
+    """Capital letters, and for each the one that replaces it: the next of its alphabet in an order drawn by the key."""
+    alphabets = defaultdict(list)
+    for letter in map(chr, range(0x41, 0x530)):
+        if unicodedata.category(letter) == "Lu":
+            alphabets[unicodedata.name(letter).split()[0], ord(letter) >> 7].append(letter)
+    drawn = [sorted(letters, key=lambda x: hashlib.sha256(f"{key}\x1f{x}".encode()).digest()) for letters in alphabets.values()]
+    return "".join(map("".join, drawn)), "".join("".join(letters[1:] + letters[:1]) for letters in drawn)
 
 
 def given_names(found: DataFrame) -> DataFrame:
-    """The given names in described entities: (surface, family, script, plain), where family tells the gender."""
-    names = found.filter("family = 'name'").select("surface", F.explode(_words_before_last()).alias("word"))
-    gender = F.when(_title().rlike(rf"(?:^| )(?:{MALE})\.? "), "given m").otherwise("given f")
-    return names.select("surface", gender.alias("family"), _script(F.col("word")).alias("script"), F.lower(F.trim("word")).alias("plain"))
+    """The given names in described entities: (surface, family, script, plain), where family tells the gender.
+
+    After a title for both, it is that of the same name elsewhere in the corpus, or else male.
+    """
+    names = found.filter("family = 'name'").select("surface", F.explode(_words_before_last()).alias("word")).filter(F.col("word").rlike(f"^{WORD} $"))
+    male, female = (_title().rlike(rf"(?:^| )(?:{titles})\.? ") for titles in (MALE, FEMALE))
+    names = names.withColumn("family", F.when(male, "given m").when(female, "given f")).withColumn("plain", F.lower(F.trim("word")))
+    elsewhere = names.groupBy("plain").agg(F.max("family").alias("elsewhere"))
+    family = F.coalesce("family", "elsewhere", F.lit("given m")).alias("family")
+    return names.join(elsewhere, "plain").select("surface", family, _script(F.col("word")).alias("script"), "plain")
 
 
 def _draw(key: str, turn: int) -> Column:
@@ -162,7 +188,7 @@ def assign(found: DataFrame, key: str, most_turns: int = 60) -> DataFrame:
     raise ValueError(f"{left.count()} entities have no surrogate after {most_turns} turns")
 
 
-def _written() -> Column:
+def _written(key: str) -> Column:
     """The surrogate in the form in which the entity is written."""
     surface, surrogate = F.col("surface"), F.col("surrogate")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
@@ -173,8 +199,13 @@ def _written() -> Column:
             c.rlike(r"\d"), F.struct(F.concat(s["text"], F.substr(surrogate, s["next"], F.lit(1))).alias("text"), (s["next"] + 1).alias("next"))
         ).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["next"].alias("next"))),
     )["text"]
-    given = F.transform(_words_before_last(), lambda word: F.concat(F.initcap(F.element_at("given", F.lower(F.trim(word)))), F.lit(" ")))
-    person = F.concat(_title(), F.array_join(given, ""), F.initcap(surrogate))
+    letters, others = _other_initials(key)
+
+    def before_last(word: Column) -> Column:
+        name = F.concat(F.initcap(F.element_at("given", F.lower(F.trim(word)))), F.lit(" "))
+        return F.when(word.rlike(f"^{WORD} $"), name).otherwise(F.translate(word, letters, others))
+
+    person = F.concat(_title(), F.array_join(F.transform(_words_before_last(), before_last), ""), F.initcap(surrogate))
     secret = F.concat(F.substr(surface, F.lit(1), F.length(surface) - F.length("plain")), surrogate)
     email = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(surrogate)
     return (
@@ -201,7 +232,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     assigned = assign(found.select(*entity).union(given.select(*entity)), key)
     given = given.distinct().join(assigned, ["family", "plain"]).groupBy("surface")
     given = given.agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("given"))
-    new = found.join(assigned, ["family", "plain"]).join(given, "surface", "left").select("surface", _written().alias("written"))
+    new = found.join(assigned, ["family", "plain"]).join(given, "surface", "left").select("surface", _written(key).alias("written"))
     by_text = used.join(new, "surface").groupBy("text_key")
     by_text = by_text.agg(F.map_from_entries(F.collect_list(F.struct("surface", "written"))).alias("new"))
 

@@ -211,6 +211,23 @@ def test_people_of_one_family_stay_apart(spark):
     assert not {w for a, _ in new for w in a.split()[1:]} & {"Smith", "Юрий", *given}
 
 
+def test_names_and_phone_numbers_of_many_forms_are_replaced(spark):
+    """The personal data is made up for the test."""
+    names = ["Mr John Fitzgerald Kennedy", "Mr J. Kennedy", "Mr J.R. Kennedy", "Mr J.Kennedy", "Dr John Kennedy", "Herr Prof. Dr. Émile Kennedy", "Mrs J Kennedy"]
+    names += ["Frau Anna von der Kennedy", "M. Émile Kennedy", "Госпожа А. Б. Иванова"]
+    phones = ["+49 30 12345678", "+33 6 12 34 56 78", "+34 612 345 678", "(555)123-4567", "+49 (0)30 123456", "+441632960961", "555-123-4567"]
+    docs = spark.createDataFrame([(i, f"so {x}, 12 or more") for i, x in enumerate(names + phones)], "doc_id long, text string")
+    new = {r.doc_id: re.fullmatch("so (.*), 12 or more", r.text)[1] for r in surrogates.replace_entities(docs, "key").collect()}
+    for i, old in enumerate(names):
+        kept = set(re.findall(r"\w+", old)) & set(re.findall(r"\w+", new[i]))
+        assert kept <= {"Mr", "Dr", "Herr", "Prof", "Mrs", "Frau", "von", "der", "M", "Госпожа"}, new[i]
+        assert len(new[i].split()) == len(old.split())
+    assert new[0].split()[1] == new[4].split()[1]
+    assert new[5].startswith("Herr Prof. Dr. ") and len({new[i].split()[-1] for i in (0, 1, 2, 4, 5, 6, 7, 8)}) == 1
+    for i, old in enumerate(phones, len(names)):
+        assert new[i] != old and re.sub(r"\d", "0", new[i]) == re.sub(r"\d", "0", old)
+
+
 def test_rollup_counts_each_batch_once(spark):
     counts = spark.createDataFrame([(1, "a", None, "v1", 5), (2, "a", None, "v1", 7)], "doc_id long, source string, lang string, tokenizer string, tokens long")
     rollup = token_rollup.TokenRollup(spark, run_dir(spark, "rollup-test"))
