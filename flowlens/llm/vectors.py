@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from flowlens.session import materialize
 
 #: Bits of a code, and of the part of it that one table is keyed by.
 BITS, PART = 64, 16
+#: Up to so many vectors of one length are too few to learn from; all of their pairs are compared.
+FEW = 500
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -29,6 +32,13 @@ def matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def by_length(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each vector length that occurs, and its rows."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield length, np.flatnonzero(lengths == length)
+
+
 def learn_rotation(vectors: np.ndarray, bits: int = BITS, turns: int = 50, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the projection whose signs make a code (iterative quantisation).
 
@@ -51,14 +61,17 @@ def learn_rotation(vectors: np.ndarray, bits: int = BITS, turns: int = 50, seed:
     return mean, np.concatenate(parts, axis=1)
 
 
-def encode(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
-    """Add the code to rows with a vector."""
+def encode(vectors: DataFrame, rotations: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add the code to rows with a vector, by the mean and projection for its length."""
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                signs = (matrix(batch["vector"]) - mean) @ projection > 0
-                codes = np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0]
+                codes = np.zeros(len(batch), np.int64)
+                for length, rows in by_length(batch["vector"]):
+                    mean, projection = rotations[length]
+                    signs = (matrix(batch["vector"].take(pa.array(rows))) - mean) @ projection > 0
+                    codes[rows] = np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], [*batch.schema.names, "code"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
@@ -70,7 +83,7 @@ def _part(code: str, table: str) -> str:
 
 
 def candidate_pairs(codes: DataFrame, radius: int = 18) -> DataFrame:
-    """Pairs (a, b) of ids whose codes differ in `radius` bits at most, and in two within one part.
+    """Pairs (a, b) of ids of one label and length whose codes differ in `radius` bits at most, and in two within one part.
 
     Each code is filed in every table under its part and under all parts that differ
     in one bit, so that two parts differing in two bits still meet. Only the first
@@ -80,7 +93,7 @@ def candidate_pairs(codes: DataFrame, radius: int = 18) -> DataFrame:
     filed = codes.withColumn("table", F.explode(tables)).withColumn("flip", F.explode(flips))
     filed = filed.withColumn("key", F.expr(f"{_part('code', 'table')} ^ if(flip < 0, 0L, shiftleft(1L, flip))"))
     x, y = filed.alias("x"), filed.alias("y")
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("label", "table", "key")]
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("label", "length", "table", "key")]
     differ = F.expr(f"bit_count(x.code ^ y.code) <= {radius}")
     earlier = " and ".join(f"(x.table <= {t} or bit_count({_part('x.code ^ y.code', str(t))}) > 2)" for t in range(BITS // PART))
     # Equal parts meet at 17 keys, others at two: there x is filed as it is, or both are changed in one bit.
@@ -95,7 +108,10 @@ def close_pairs(pairs: DataFrame, vectors: DataFrame, least_cosine: float) -> Da
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                cosine = np.einsum("ij,ij->i", matrix(batch["vector_a"]), matrix(batch["vector_b"]))
+                cosine = np.zeros(len(batch))
+                for _, rows in by_length(batch["vector_a"]):
+                    a, b = (matrix(batch[c].take(pa.array(rows))) for c in ("vector_a", "vector_b"))
+                    cosine[rows] = np.einsum("ij,ij->i", a, b)
                 close = pa.array(cosine >= least_cosine)
                 yield pa.RecordBatch.from_arrays([batch[c].filter(close) for c in ("a", "b")], ["a", "b"])
 
@@ -105,29 +121,36 @@ def close_pairs(pairs: DataFrame, vectors: DataFrame, least_cosine: float) -> Da
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, learn_from: int = 20_000) -> DataFrame:
-    """Links between vectors of one label whose cosine is at least `least_cosine`.
+    """Links between vectors of one label and length whose cosine is at least `least_cosine`.
 
-    The codes are learned from a fixed choice of `learn_from` vectors and cover all.
+    The codes of each length are learned from a fixed choice of `learn_from` vectors and cover all.
     Returns one row for each row of `vectors` (vec_id, embedding, label): vec_id,
     n_links (other rows linked directly), component_id (smallest vec_id reachable)
     and kept (whether that is its own). Rows without a label and vectors that are
-    null, zero, of another length than the longest or not finite link with nothing.
+    null, zero or not finite link with nothing.
     Equal vectors are compared once for all of them.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
-    most = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col("label").isNotNull() & (F.size("vector") == most) & finite & F.exists("vector", lambda x: x != 0)
+    usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("id", F.when(usable, F.xxhash64("label", "vector")))
     distinct = rows.filter("id is not null").groupBy("id", "label")
     distinct = materialize(distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
 
-    sample = distinct.orderBy("id").limit(learn_from).select("vector").toArrow()["vector"].combine_chunks()
-    if len(sample):
-        codes = materialize(encode(distinct.select("id", "label", "vector"), *learn_rotation(matrix(sample))).drop("vector"))
-        links = materialize(close_pairs(candidate_pairs(codes), distinct, least_cosine))
-    else:
-        links = distinct.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    sized = distinct.select("id", "label", "vector", F.size("vector").alias("length"))
+    lengths = {r["length"]: r["count"] for r in sized.groupBy("length").count().collect()}
+    few, many = [n for n, count in lengths.items() if count <= FEW], [n for n, count in lengths.items() if count > FEW]
+    x, y = (sized.filter(F.col("length").isin(few)).select("id", "label", "length").alias(side) for side in "xy")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("label", "length")]
+    pairs = x.join(y, [*same, F.col("x.id") < F.col("y.id")]).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    if many:
+        rotations = {}
+        for n in many:
+            sample = sized.filter(F.col("length") == n).orderBy("id").limit(learn_from).select("vector").toArrow()["vector"]
+            rotations[n] = learn_rotation(matrix(sample.combine_chunks()))
+        codes = materialize(encode(sized.filter(F.col("length").isin(many)), rotations).drop("vector"))
+        pairs = candidate_pairs(codes).union(pairs) if few else candidate_pairs(codes)
+    links = materialize(close_pairs(pairs, distinct, least_cosine))
     ends = links.union(links.select("b", "a")).toDF("id", "other")
     others = ends.join(distinct.select(F.col("id").alias("other"), "copies"), "other").groupBy("id").agg(F.sum("copies").alias("linked"))
     groups = distinct.join(components(links).withColumnRenamed("node", "id"), "id", "left")

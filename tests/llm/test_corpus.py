@@ -149,6 +149,19 @@ def test_vector_links_equal_all_pairs(spark):
     assert [links[i] for i in range(200, 204)] == [0] * 4
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for length, many in ((8, 2), (32, 600), (64, 600)):
+        base = rng.normal(size=(many // 2, length))
+        rows += [(len(rows) + i, v.tolist(), 0) for i, v in enumerate(np.concatenate([base, base + 0.01 * rng.normal(size=base.shape)]))]
+    longer = [(5000, [1.0] * 99, None), (5001, [None] * 100, 0), (5002, [1.0] * 70, 0)]
+    got = vectors.link_vectors(spark.createDataFrame(rows + longer, "vec_id long, embedding array<double>, label int")).collect()
+    links = {r.vec_id: r.n_links for r in got}
+    assert len(got) == len(rows) + 3 and all(links[i] >= 1 for i, _, _ in rows)
+    assert [links[i] for i, _, _ in longer] == [0] * 3
+
+
 def test_word_probability_sums_all_segmentations():
     lattice = likelihood.Lattice.ranked([b" a", b"ab", b"b", b" ab", b"abc"])
     chance = dict(zip(lattice.pieces, np.exp(lattice.log_p)))
