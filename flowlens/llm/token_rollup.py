@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.session import materialize, run_dir
+from flowlens.session import run_dir
 
 GROUP = ["source", "lang", "tokenizer"]
 #: Splits text into the stretches that the vocabulary's merges apply to.
@@ -114,15 +114,15 @@ class TokenRollup:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of all documents by source, language and tokenizer, without those labelled as poor.
+    """Tokens of all documents by source, language and tokenizer.
 
-    All documents are inserted in one batch; a second one takes back the poor ones,
-    which labels name after the fact.
+    A first batch counts each byte as a token, which takes no vocabulary; a second
+    one revises all counts to those of the tokenizer.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    poor = spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 0").select("doc_id").distinct()
-    counts = materialize(count_tokens(docs))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    first = docs.select("doc_id", "source", "lang", F.lit("bytes").alias("tokenizer"), size.alias("tokens"))
     rollup = TokenRollup(spark, run_dir(spark, "token_totals", folder))
-    rollup.commit("load", inserts(counts))
-    rollup.commit("withdrawn", deletes(counts.join(poor, "doc_id", "left_semi")))
+    rollup.commit("load", inserts(first))
+    rollup.commit("revised", revisions(first, count_tokens(docs)))
     return rollup.totals()

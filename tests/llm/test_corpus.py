@@ -250,3 +250,14 @@ def test_rollup_counts_each_batch_once(spark):
     assert [tuple(r) for r in rollup.totals().collect()] == [("a", None, "v1", 2, 16)]
     assert rollup.commit("gone", token_rollup.deletes(new.union(counts.filter("doc_id = 2"))))
     assert rollup.totals().count() == 0
+
+
+def test_token_totals_cover_all_documents(spark, tmp_path, monkeypatch):
+    ranks = [base64.b64encode(bytes([i])) + b" %d" % i for i in range(256)] + [base64.b64encode(b"ab") + b" 256"]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_bytes(b"\n".join(ranks))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = [(1, "abab", "s", "en"), (2, "abc", "s", "en"), (3, None, "s", None)]
+    spark.createDataFrame(docs, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    totals = {tuple(r) for r in token_rollup.token_totals(spark, str(tmp_path)).collect()}
+    assert totals == {("s", "en", "byte_bpe_50k.tiktoken", 2, 4), ("s", None, "byte_bpe_50k.tiktoken", 1, 0)}
