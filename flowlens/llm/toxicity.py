@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,18 +89,23 @@ class Restorer:
 
 
 def character_model(docs: DataFrame, trigrams: int = 200_000) -> dict[str, float]:
-    """Log P(c | ab) for the most frequent trigrams of the words in `docs`, a bounded sample of texts."""
+    """Log P(c | ab) for the most frequent trigrams of the words in all of `docs`."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
-            for text in batch["text"].to_pylist():
-                plain = "  " + re.sub(r"[\W\d_]+", "  ", (text or "").lower()) + " "
-                found.update(map("".join, zip(plain, plain[1:], plain[2:])))
-            yield pa.RecordBatch.from_pydict({"trigram": list(found), "times": list(found.values())})
-
-    counts = docs.select("text").mapInArrow(count, "trigram string, times bigint").groupBy("trigram").agg(F.sum("times").alias("times"))
-    times = {r.trigram: r.times for r in counts.orderBy(F.desc("times"), "trigram").limit(trigrams).toLocalIterator()}
+            found = []
+            for _, piece in pieces(batch["text"].fill_null("")):
+                plain = "  " + re.sub(r"[\W\d_]+", "  ", "\n".join(piece.to_pylist()).lower()) + " "
+                chars = np.frombuffer(plain.encode("utf-32-le"), np.uint32).astype(np.int64)
+                found.append(pc.value_counts(pa.array(chars[:-2] << 42 | chars[1:-1] << 21 | chars[2:])))
+            if found:
+                every = pa.table({"trigram": pa.concat_arrays([x.field(0) for x in found]), "times": pa.concat_arrays([x.field(1) for x in found])})
+                sums = every.group_by("trigram", use_threads=False).aggregate([("times", "sum")])
+                yield from sums.select(["trigram", "times_sum"]).rename_columns(["trigram", "times"]).to_batches()
+
+    counts = docs.select("text").mapInArrow(count, "trigram bigint, times bigint").groupBy("trigram").agg(F.sum("times").alias("times"))
+    most = counts.orderBy(F.desc("times"), "trigram").limit(trigrams).toLocalIterator()
+    times = {"".join(chr(r.trigram >> bits & 0x1FFFFF) for bits in (42, 21, 0)): r.times for r in most}
     before: Counter = Counter()
     for trigram, n in times.items():
         before[trigram[:2]] += n
@@ -165,9 +171,11 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.select("text", "toxic").mapInArrow(sign, f"text string, toxic {kind}, least bigint").dropDuplicates(["least", "toxic"])
 
 
-def learn(labelled: DataFrame, most_rows: int = 20_000, least_part: float = 0.01, least_share: float = 0.95) -> Markers:
+def learn(labelled: DataFrame, most_rows: int = 20_000, least_part: float = 0.01, least_share: float = 0.95, docs: DataFrame | None = None) -> Markers:
     """Learn from labelled texts (doc_id, text, toxic), a fixed choice of about `most_rows` of them if there are more.
 
+    The character model covers all of `docs`, or else all labelled texts.
+
     A word or beginning is a marker if it occurs in `least_part` of the toxic texts,
     and in five at least (near copies count once), and `least_share` of the texts that hold it are toxic.
     Without toxic rows there are no markers.
@@ -176,7 +184,7 @@ def learn(labelled: DataFrame, most_rows: int = 20_000, least_part: float = 0.01
     share = most_rows / max(most_rows, labelled.count())
     sample = labelled.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
     sample = materialize(_without_copies(sample))
-    trigrams = character_model(sample)
+    trigrams = character_model(labelled if docs is None else docs)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(trigrams)
@@ -215,7 +223,7 @@ def score_toxicity(docs: DataFrame, markers: Markers, threshold: float = 0.7) ->
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[own.hashes >> np.uint64(64 - _FILTER_BITS)] = True
         for batch in batches:
-            for row, piece in pieces(pa.compute.struct_field(batch["document"], "text").fill_null("")):
+            for row, piece in pieces(pc.struct_field(batch["document"], "text").fill_null("")):
                 words, n = _restored(piece, restorer), len(piece)
                 found = []
                 for mark in _marks(words):
@@ -241,7 +249,7 @@ def is_held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Markers:
     """Markers from the labelled documents that aren't held out."""
     labels = labels.filter(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn(docs.select("doc_id", "text").join(labels, "doc_id"), docs=docs)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,6 +200,13 @@ def test_every_kind_of_disguise_is_restored(spark):
     assert sorted(r.document.doc_id for r in scored) == list(range(len(disguised)))
 
 
+def test_character_model_covers_unlabelled_documents(spark):
+    docs = spark.createDataFrame([(i, f"plain words {'with żółć' if i > 50 else ''}") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, toxic int")
+    trigrams = toxicity.learn_from_labels(docs, labels).trigrams
+    assert "żół" in trigrams and trigrams["pla"] == pytest.approx(math.log(60 / 61))
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     """The personal data is made up for the test."""
     rows = [(1, "Mr. John Smith met Mrs Smith at a.b@mail.example.com, 4041 8949 7460 8795", "s"), (2, "A.B@MAIL.EXAMPLE.COM 4041894974608795 10.0.0.1", None)]
