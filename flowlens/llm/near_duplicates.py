@@ -6,9 +6,11 @@ set. For m = 1 that is the plain prefix filter. A document whose prefix holds
 frequent grams would meet many candidates; it gets a longer prefix and has to
 share as many more grams before a pair is compared. m is chosen by estimated cost.
 
-Equal sets are one class from the start. Within a group of near copies, most
-documents are linked through a few leaders; then only pairs that no chain of links
-joins yet are compared, so a large group doesn't cost all of its pairs.
+Equal sets are one class from the start, and one text stands for each. Within a group
+of near copies, most documents are linked through a few leaders; then only pairs that no
+chain of links joins yet are compared, so a large group doesn't cost all of its pairs.
+Grams that are left to one group take no part in later turns, and only texts of
+compared pairs are moved.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.graph import components
+from flowlens.llm.scratch import Scratch, most_frequent
 from flowlens.llm.words import NOT_SPACE, ODD, cut, grams, mix, pieces
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import materialize
@@ -34,10 +37,15 @@ MOST_MATCHES = 8
 #: Cost of comparing a pair, in looked-up prefix grams.
 COMPARE_COST = 20
 LEADER_TURNS = 4
+#: Share of compared pairs that must be links for another turn of leaders to pay.
+LEAST_LINKED = 0.1
 #: Open pairs for each row of shared grams up to which leaders are of no use.
 FEW_PAIRS = 1
 #: Rows of two numbers that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Bits of a gram's hash that are sent beyond those that number all grams. Of grams so cut, one in 2**8
+#: meets another one by chance; that adds pairs to compare and loses none.
+SPARE_BITS = 8
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -71,7 +79,7 @@ def set_id(grams_of: np.ndarray) -> int | None:
     return int(mix(np.bitwise_xor.reduce(mix(grams_of + order))[None]).view(np.int64)[0])
 
 
-def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_grams(texts: DataFrame, n: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the most frequent grams, by hash."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +102,10 @@ def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
                     held, size = [], 0
         yield flush()
 
-    counts = docs.select("text").mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
-    top = counts.filter(F.col("times") >= SEEN_IN_ALL).orderBy(F.desc("times"), "gram").limit(FREQUENT).toArrow()
+    counts = texts.select("text").mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
+    counts = scratch.write(counts.filter(F.col("times") >= SEEN_IN_ALL))
+    top = most_frequent(counts, "times", FREQUENT).toArrow()
+    scratch.remove(counts)
     hashes, times = top["gram"].to_numpy().view(np.uint64), top["times"].to_numpy()
     order = np.argsort(hashes)
     return hashes[order], times[order]
@@ -125,71 +135,61 @@ def needed_matches(count: np.ndarray, overlap: int) -> int:
     return int(m[np.argmin(looked_up + COMPARE_COST * (looked_up - length) / m)])
 
 
-def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Prefix grams (gram, set_id, size, place, matches, common) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def prefixes(texts: DataFrame, n: int, percent: int, bits: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Prefix grams (gram, set_id, size, place, matches, common) of each text. Of a gram's hash, `bits` are kept."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "set_id", "size", "place", "matches", "common"]
         for batch in batches:
-            for _, sets in gram_sets(batch["text"], n):
+            ids = batch["set_id"].to_numpy()
+            for row, sets in gram_sets(batch["text"], n):
                 parts = []
-                for own in filter(len, sets):
+                for set_id, own in zip(ids[row:], sets):
                     ordered, count = _in_order(own, shared.value)
                     overlap = -(-percent * len(own) // 100)
                     matches = needed_matches(count, overlap)
                     length = len(own) - overlap + matches
-                    head = np.full((3, length), [[set_id(own)], [len(own)], [matches]], np.int64)
-                    parts.append((ordered[:length].view(np.int64), head, np.arange(length), count[:length] > 1))
-                if parts:
-                    gram, head, place, common = zip(*parts)
-                    ids, size, matches = np.concatenate(head, axis=1)
-                    columns = [np.concatenate(gram), ids, size.astype(np.int32), np.concatenate(place).astype(np.int32), matches.astype(np.int32), np.concatenate(common)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                    # One number travels instead of four: size, place, matches and whether the gram is frequent.
+                    about = (len(own) << 32) + (np.arange(length) << 4) + 2 * (matches - 1) + (count[:length] > 1)
+                    parts.append((ordered[:length] >> np.uint64(64 - bits), np.full(length, set_id), about))
+                yield pa.RecordBatch.from_arrays([np.concatenate(c).view(np.int64) for c in zip(*parts)], ["gram", "set_id", "about"])
 
-    return docs.select("text").mapInArrow(select, "gram bigint, set_id bigint, size int, place int, matches int, common boolean")
+    return texts.select("set_id", "text").mapInArrow(select, "gram bigint, set_id bigint, about bigint")
 
 
-def shared_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The prefix grams that different sets share: (gram, set_id, size, place, matches), each set once."""
-    found = prefixes(docs, n, percent, frequent_grams(docs, n))
+def shared_grams(found: DataFrame) -> DataFrame:
+    """The prefix grams that several sets may share: (gram, set_id, size, place, matches)."""
+    common = F.col("about").bitwiseAND(1) == 1
     # Frequent grams are shared anyway; they are spread over tasks instead of meeting in one.
-    spread = F.when(F.col("common"), F.pmod("set_id", F.lit(4096))).otherwise(0)
+    found = found.withColumn("spread", F.when(common, F.pmod("set_id", F.lit(4096))).otherwise(0))
     same = Window.partitionBy("gram", "spread")
-    found = found.withColumn("spread", spread).withColumn("shared", F.min("set_id").over(same) != F.max("set_id").over(same))
-    found = found.filter("common or shared").groupBy("gram", "set_id").agg(*[F.max(c).alias(c) for c in ("size", "place", "matches")])
-    found = materialize(found)
-    return found.join(found.groupBy("gram").count().filter("count > 1").select("gram"), "gram")
+    found = found.withColumn("shared", F.min("set_id").over(same) != F.max("set_id").over(same)).filter(common | F.col("shared"))
+    place = F.shiftright("about", 4).bitwiseAND((1 << 28) - 1)
+    matches = F.shiftright("about", 1).bitwiseAND(7) + 1
+    return found.select("gram", "set_id", F.shiftright("about", 32).cast("int").alias("size"), place.cast("int").alias("place"), matches.cast("int").alias("matches"))
 
 
-def sets_by_id(docs: DataFrame, infos: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The whole gram set (set_id, grams) of each wanted set, from one document that has it."""
-    one = infos.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
-    one = one.select(F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("one_key")).distinct()
-    texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
-    one = materialize(one)
-    texts = texts.join(broadcast_if_small(one, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key")), "left_semi")
+def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough. Only texts in pairs are moved, to their partner b."""
 
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in gram_sets(batch["text"], n):
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(x) for x in sets], pa.int64()), lists], ["set_id", "grams"])
-
-    sets = texts.select("text").mapInArrow(compute, "set_id bigint, grams array<bigint>")
-    sets = materialize(sets)
-    return sets if sets.count() == one.count() else materialize(sets.dropDuplicates(["set_id"]))
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough. Only sets in pairs are moved, to their partner b."""
-    pairs = materialize(pairs)
-    first = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a")).join(broadcast_if_small(pairs, BROADCAST_ROWS), "a")
-    second = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
+            if not len(batch):
+                continue
+            _, first, which = np.unique(batch["b"].to_numpy(), return_index=True, return_inverse=True)
+            partners = [own for _, sets in gram_sets(batch["text_b"].take(pa.array(first)), n) for own in sets]
+            near = []
+            for row, sets in gram_sets(batch["text_a"], n):
+                for own, partner in zip(sets, which[row:]):
+                    other = partners[partner]
+                    both = len(np.intersect1d(own, other, assume_unique=True))
+                    near.append(both * 100 >= (len(own) + len(other) - both) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    first = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")).join(broadcast_if_small(pairs, BROADCAST_ROWS), "a")
+    second = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
     second = second.join(broadcast_if_small(pairs.select("b").distinct(), BROADCAST_ROWS), "b", "left_semi")
-    both = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - both
-    return first.join(second, "b").filter(both * 100 >= either * percent).select("a", "b")
+    return scratch.write(first.join(second, "b").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -200,36 +200,69 @@ def _may_be_similar(percent: int) -> Column:
     return near & (F.col("x.place") < F.col("x.size") - overlap + matches) & (F.col("y.place") < F.col("y.size") - overlap + matches)
 
 
-def similar_sets(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all sets which chains of similar pairs join."""
-    rows = shared.count()
-    links, groups, turn = None, None, 0
-    while True:
-        members = shared.withColumn("component", F.col("set_id"))
-        if groups is not None:
-            members = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-            members = materialize(members.withColumn("component", F.coalesce("component", "set_id")))
-        in_groups = members.groupBy("gram", "component").count().groupBy("gram")
-        open_pairs = in_groups.agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
-        if turn == LEADER_TURNS or (open_pairs.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * rows:
+def _open_grams(members: DataFrame, first: bool) -> DataFrame:
+    """Grams that several groups share, with a leader, another one in each turn, and pairs between groups for each row."""
+    leader = F.min(F.struct("rank", "set_id", "size", "place", "matches", "component")).alias("leader")
+    if first:  # each set is a group of its own
+        by_gram = members.groupBy("gram").agg(F.count("*").alias("rows"), F.count("*").alias("within"), leader)
+    else:
+        in_groups = members.groupBy("gram", "component").agg(F.count("*").alias("rows"), leader)
+        within = F.sum(F.col("rows") * F.col("rows")).alias("within")
+        by_gram = in_groups.groupBy("gram").agg(within, F.sum("rows").alias("rows"), F.min("leader").alias("leader"))
+    return by_gram.filter("rows * rows > within").select("gram", "leader", F.expr("(rows - within / rows) / 2").alias("pairs"))
+
+
+def similar_sets(shared: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Groups (node, component) of all sets that chains of similar pairs join."""
+    members, groups, linked = shared.withColumn("component", F.col("set_id")), None, 1.0
+    for turn in range(LEADER_TURNS + 1):
+        ranked = members.withColumn("rank", F.xxhash64("set_id", F.lit(turn)))
+        still_open = scratch.write(members.join(_open_grams(ranked, turn == 0), "gram"))
+        scratch.remove(shared if turn == 0 else members)
+        members = still_open.drop("leader", "pairs")
+        rows, pairs = still_open.agg(F.count("*"), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
+        if turn == LEADER_TURNS or pairs <= FEW_PAIRS * rows or linked < LEAST_LINKED:
             break
-        # Compare each set with the leader it shares most grams with, another one in each turn.
-        leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "size", "place", "matches", "component"))
-        leaders = members.groupBy("gram").agg(leader.alias("leader")).select("gram", "leader.*")
-        pairs = members.alias("x").join(leaders.alias("y"), "gram").filter(F.col("x.component") != F.col("y.component"))
-        pairs = pairs.filter(_may_be_similar(percent)).groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count()
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = materialize(_similar(pairs, sets, percent))
-        links = found if links is None else links.union(found)
-        groups, turn = components(links), turn + 1
+        # Compare each set with the leader it shares most grams with.
+        both = still_open.select(F.struct(*members.columns).alias("x"), F.col("leader").alias("y"))
+        both = both.filter((F.col("x.component") != F.col("y.component")) & _may_be_similar(percent))
+        pairs = both.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count()
+        pairs = scratch.write(pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+        links = _similar(pairs, texts, n, percent, scratch)
+        linked = links.count() / max(1, pairs.count())
+        groups = _joined(groups, links, scratch)
+        members = members.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        members = scratch.write(members.withColumn("component", F.coalesce("component", "set_id")))
+        scratch.remove(still_open, pairs)
 
     x, y = members.alias("x"), members.alias("y")
     different = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component"))
     pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & different & _may_be_similar(percent))
     pairs = pairs.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     pairs = pairs.agg(F.count("*").alias("found"), F.min(F.least("x.matches", "y.matches")).alias("needed")).filter("found >= needed")
-    found = materialize(_similar(pairs.select("a", "b"), sets, percent))
-    return found if links is None else links.union(found)
+    pairs = scratch.write(pairs.select("a", "b"))
+    groups = _joined(groups, _similar(pairs, texts, n, percent, scratch), scratch)
+    scratch.remove(still_open, pairs)
+    return groups
+
+
+def _joined(groups: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The groups after more links."""
+    joined = components(links if groups is None else links.union(groups.toDF("a", "b")))
+    scratch.remove(links)
+    return joined
+
+
+def _one_text_each(docs: DataFrame, infos: DataFrame, scratch: Scratch) -> DataFrame:
+    """One text (set_id, text) for each set with grams."""
+    rows = infos.filter("set_id is not null").groupBy("set_id", "doc_id", "text_key").count()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "count")).alias("one")
+    one = rows.groupBy("set_id").agg(first).select("set_id", "one.*").toDF("set_id", "no_id", "one_id", "one_key", "rows").drop("no_id")
+    one = scratch.write(one)
+    texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key"))
+    texts = texts.join(broadcast_if_small(one.drop("rows"), BROADCAST_ROWS), same).select("set_id", "text")
+    return texts if one.filter("rows > 1").isEmpty() else scratch.write(texts.dropDuplicates(["set_id"]))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -254,9 +287,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     kind = docs.schema["doc_id"].dataType.simpleString()
     infos = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     infos = materialize(infos.mapInArrow(describe, f"doc_id {kind}, text_key bigint, set_id bigint, n_shingles bigint"))
-    shared = materialize(shared_grams(docs, n, percent))
-    sets = sets_by_id(docs, infos, shared.select("set_id").distinct(), n)
-    groups = components(similar_sets(shared, sets, percent))
+    scratch = Scratch(docs.sparkSession, "near_duplicates")
+    texts = _one_text_each(docs, infos, scratch)
+    bits = min(64, max(16, int(infos.agg(F.sum("n_shingles")).first()[0] or 0).bit_length() + SPARE_BITS))
+    shared = scratch.write(shared_grams(prefixes(texts, n, percent, bits, frequent_grams(texts, n, scratch))))
+    groups = similar_sets(shared, texts, n, percent, scratch)
 
     with_words = infos.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     with_words = with_words.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
