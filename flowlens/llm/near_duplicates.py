@@ -46,6 +46,9 @@ BROADCAST_ROWS = 1_000_000
 #: Bits of a gram's hash that are sent beyond those that number all grams. Of grams so cut, one in 2**8
 #: meets another one by chance; that adds pairs to compare and loses none.
 SPARE_BITS = 8
+#: 64-bit words of the sketch that rules out dissimilar pairs before their texts are moved.
+SKETCH_WORDS = 8
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -79,6 +82,29 @@ def set_id(grams_of: np.ndarray) -> int | None:
     return int(mix(np.bitwise_xor.reduce(mix(grams_of + order))[None]).view(np.int64)[0])
 
 
+def sketch(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap of each set, as rows of 64-bit words: each gram sets one bit."""
+    size = SKETCH_WORDS * 64
+    bits = np.zeros((len(sets), size), np.uint8)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bits[row, (np.concatenate(sets) % np.uint64(size)).astype(np.int64)] = 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _one_sided() -> tuple[Column, Column]:
+    """How many bits of the sketches only x has, and only y. Each stands for a gram that the other set lacks."""
+    x, y = ([F.col(f"{side}.{c}") for c in SKETCH] for side in "xy")
+    only = [sum((F.bit_count(p.bitwiseAND(F.bitwise_not(q))) for p, q in zip(*pair)), F.lit(0)) for pair in ((x, y), (y, x))]
+    return only[0], only[1]
+
+
+def _not_ruled_out(percent: int) -> Column:
+    """Whether the sketches of x and y allow them to be similar."""
+    only_x, only_y = _one_sided()
+    both = F.least(F.col("x.size") - only_x, F.col("y.size") - only_y)
+    return both * 100 >= (F.col("x.size") + F.col("y.size") - both) * percent
+
+
 def frequent_grams(texts: DataFrame, n: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the most frequent grams, by hash."""
 
@@ -212,22 +238,27 @@ def _open_grams(members: DataFrame, first: bool) -> DataFrame:
     return by_gram.filter("rows * rows > within").select("gram", "leader", F.expr("(rows - within / rows) / 2").alias("pairs"))
 
 
-def similar_sets(shared: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+def similar_sets(shared: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """Groups (node, component) of all sets that chains of similar pairs join."""
     members, groups, linked = shared.withColumn("component", F.col("set_id")), None, 1.0
     for turn in range(LEADER_TURNS + 1):
-        ranked = members.withColumn("rank", F.xxhash64("set_id", F.lit(turn)))
+        # In each turn, the grams that a group shares get more different leaders.
+        ranked = members.withColumn("rank", F.xxhash64("set_id", F.lit(turn), F.pmod("gram", F.lit(16**turn))))
         still_open = scratch.write(members.join(_open_grams(ranked, turn == 0), "gram"))
         scratch.remove(shared if turn == 0 else members)
         members = still_open.drop("leader", "pairs")
         rows, pairs = still_open.agg(F.count("*"), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
         if turn == LEADER_TURNS or pairs <= FEW_PAIRS * rows or linked < LEAST_LINKED:
             break
-        # Compare each set with the leader it shares most grams with.
+        # Compare each set with that of its grams' leaders which looks most like it.
         both = still_open.select(F.struct(*members.columns).alias("x"), F.col("leader").alias("y"))
         both = both.filter((F.col("x.component") != F.col("y.component")) & _may_be_similar(percent))
-        pairs = both.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count()
-        pairs = scratch.write(pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+        pairs = both.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+        for name, side in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(sketches.select(F.col("set_id").alias(name), F.struct("size", *SKETCH).alias(side)), name)
+        unlike = sum(_one_sided(), F.lit(0)).alias("unlike")
+        pairs = pairs.filter(_not_ruled_out(percent)).select("a", "b", unlike).groupBy("a")
+        pairs = scratch.write(pairs.agg(F.min_by("b", F.struct("unlike", "b")).alias("b")))
         links = _similar(pairs, texts, n, percent, scratch)
         linked = links.count() / max(1, pairs.count())
         groups = _joined(groups, links, scratch)
@@ -235,14 +266,15 @@ def similar_sets(shared: DataFrame, texts: DataFrame, n: int, percent: int, scra
         members = scratch.write(members.withColumn("component", F.coalesce("component", "set_id")))
         scratch.remove(still_open, pairs)
 
+    members = scratch.write(members.join(sketches.drop("size"), "set_id"))
     x, y = members.alias("x"), members.alias("y")
     different = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component"))
-    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & different & _may_be_similar(percent))
+    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & different & _may_be_similar(percent) & _not_ruled_out(percent))
     pairs = pairs.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     pairs = pairs.agg(F.count("*").alias("found"), F.min(F.least("x.matches", "y.matches")).alias("needed")).filter("found >= needed")
     pairs = scratch.write(pairs.select("a", "b"))
     groups = _joined(groups, _similar(pairs, texts, n, percent, scratch), scratch)
-    scratch.remove(still_open, pairs)
+    scratch.remove(still_open, members, pairs)
     return groups
 
 
@@ -282,16 +314,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
             for row, sets in gram_sets(batch["text"], n):
                 part = batch.slice(row, len(sets))
                 columns = [part["doc_id"], part["text_key"], pa.array([set_id(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles"])
+                columns += list(np.ascontiguousarray(sketch(sets).T))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", *SKETCH])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     infos = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    infos = materialize(infos.mapInArrow(describe, f"doc_id {kind}, text_key bigint, set_id bigint, n_shingles bigint"))
     scratch = Scratch(docs.sparkSession, "near_duplicates")
+    schema = f"doc_id {kind}, text_key bigint, set_id bigint, n_shingles bigint" + "".join(f", {c} bigint" for c in SKETCH)
+    infos = scratch.write(infos.mapInArrow(describe, schema))
     texts = _one_text_each(docs, infos, scratch)
     bits = min(64, max(16, int(infos.agg(F.sum("n_shingles")).first()[0] or 0).bit_length() + SPARE_BITS))
     shared = scratch.write(shared_grams(prefixes(texts, n, percent, bits, frequent_grams(texts, n, scratch))))
-    groups = similar_sets(shared, texts, n, percent, scratch)
+    sketches = infos.filter("set_id is not null").select("set_id", F.col("n_shingles").cast("int").alias("size"), *SKETCH)
+    sketches = scratch.write(sketches.dropDuplicates(["set_id"]))
+    groups = similar_sets(shared, sketches, texts, n, percent, scratch)
 
     with_words = infos.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     with_words = with_words.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
