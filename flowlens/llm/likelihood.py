@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.scratch import most_frequent
 from flowlens.llm.words import NOT_SPACE, Words, cut, pieces
 from flowlens.session import materialize
 
@@ -236,7 +237,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: list[bytes], comm
     tokens += ends
     scores = materialize(_word_scores(counts, fit(counts, vocabulary), tokens))
 
-    top = scores.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    top = most_frequent(scores, "count", common_words).toArrow()
     order = np.argsort(top["word"].to_numpy())
     common = docs.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy()[order] for c in ("word", "count", "log_p")))
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "word", "times"]
@@ -252,7 +253,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: list[bytes], comm
                 at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
                 found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
                 at, other = at[found], ~found
-                sums = [np.bincount(rows[found], w, minlength=n) for w in (count[at] > 0, np.log10(count[at] + 1.0), log_p[at])]
+                sums = [np.bincount(rows[found], w, minlength=n).astype(float) for w in (count[at] > 0, np.log10(count[at] + 1.0), log_p[at])]
                 part = batch.slice(begin, n)
                 own = row + np.arange(n)
                 size = pa.array(np.diff(words.first) + 1)
