@@ -52,6 +52,8 @@ TYPES = {
     "phone": r"(?:\+\d(?:[ ./()-]{0,3}\d){7,14}|(?:\(\d{3}\)[ .-]?|\(?\d{3}\)?[ .-])\d{3}[ .-]\d{4})(?!\p{N})",
     "name": rf"{TITLES}{_NAME}",
 }
+#: Where words of a text begin with a capital or end, a possessive s left apart.
+NAME_EDGES = r"(?<![\p{L}'’-])(?=\p{Lu})|(?<=\p{L})(?![\p{L}'’-])|(?<=\p{L})(?=['’]s(?!\p{L}))"
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TYPES.values())})"
 
 
@@ -217,12 +219,22 @@ def _written(key: str) -> Column:
     )
 
 
+def _names_again(used: DataFrame, new: DataFrame) -> DataFrame:
+    """For each text, the names after forms of address, word by word, with those that replace them: (text_key, names)."""
+    first = F.length(_title()) + 1
+    old, other = (F.regexp_extract_all(F.substr(c, first), F.lit(f"({WORD})"), F.lit(1)) for c in ("surface", "written"))
+    words = new.filter("family = 'name'").select("surface", F.explode(F.arrays_zip(old.alias("old"), other.alias("new"))).alias("word"))
+    words = used.join(words, "surface").groupBy("text_key", "word.old").agg(F.min("word.new").alias("new"))
+    return words.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("old", "new"))).alias("names"))
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with every entity in `text` replaced; all other text, rows and columns stay as they are.
 
     Emails, phone numbers, card numbers, IP addresses, keys and passwords, and names
-    after a form of address are entities. One entity has one surrogate in all
-    documents, two have different ones. Null and empty texts stay.
+    after a form of address are entities; in the same text, their words are replaced
+    without one too. One entity has one surrogate in all documents, two have different
+    ones. Null and empty texts stay.
     """
     hits = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     used = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(hits)).alias("surface"))
@@ -232,15 +244,21 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     assigned = assign(found.select(*entity).union(given.select(*entity)), key)
     given = given.distinct().join(assigned, ["family", "plain"]).groupBy("surface")
     given = given.agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("given"))
-    new = found.join(assigned, ["family", "plain"]).join(given, "surface", "left").select("surface", _written(key).alias("written"))
+    new = found.join(assigned, ["family", "plain"]).join(given, "surface", "left").select("surface", "family", _written(key).alias("written"))
+    new = materialize(new)
     by_text = used.join(new, "surface").groupBy("text_key")
     by_text = by_text.agg(F.map_from_entries(F.collect_list(F.struct("surface", "written"))).alias("new"))
+    by_text = by_text.join(_names_again(used, new), "text_key", "left")
 
     rows = docs.select(F.struct("*").alias("document"), "text", F.coalesce(F.col("text").rlike(ENTITY), F.lit(False)).alias("has"))
+    def renamed(gap: Column) -> Column:
+        words = F.transform(F.split(gap, NAME_EDGES), lambda word: F.coalesce(F.element_at("names", word), word))
+        return F.when(F.col("names").isNull(), gap).otherwise(F.array_join(words, ""))
+
     between = F.split("text", ENTITY, -1)
     pieces = F.transform(
         F.arrays_zip(between.alias("gap"), hits.alias("hit")),
-        lambda x: F.concat(x["gap"], F.coalesce(F.element_at("new", x["hit"]), F.lit(""))),
+        lambda x: F.concat(renamed(x["gap"]), F.coalesce(F.element_at("new", x["hit"]), F.lit(""))),
     )
     changed = rows.filter("has").withColumn("text_key", F.xxhash64("text")).join(by_text, "text_key")
     changed = changed.withColumn("document", F.col("document").withField("text", F.array_join(pieces, "")))

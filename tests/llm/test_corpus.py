@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,23 @@ def test_likelihood_counts(spark, docs, texts):
     assert all(math.isfinite(r.score) and r.score < 0 for r in scored)
 
 
+@pytest.mark.parametrize("common_words", [0, 50, 10_000])
+def test_base_score_equals_plain_word_frequencies(spark, docs, texts, common_words):
+    """Also with tables that hold blank texts alone."""
+    held_out = {i for i, _ in texts if zlib.crc32(str(i).encode()) % 7 == 2}
+    tokens = {(i, t): [*re.findall(SPACE, lower(t)), ""] for i, t in texts}
+    counts = collections.Counter(w for (i, t) in texts if i not in held_out for w in tokens[i, t])
+    total, distinct = sum(counts.values()), len(counts)
+    expected = sorted((i, sum(counts[w] > 0 for w in tokens[i, t]), sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens[i, t])) for i, t in texts)
+    parts = docs.repartition(3).union(docs.limit(0))
+    scored = likelihood.score_texts(parts, likelihood.is_held_out(docs.doc_id), [b" w", b" the", b"w1"], common_words).collect()
+    found = sorted((r.doc_id, r.n_known, r.base_score) for r in scored)
+    assert {r.train_tokens for r in scored} == {total}
+    assert [r[:2] for r in found] == [r[:2] for r in expected] and [r[2] for r in found] == pytest.approx([r[2] for r in expected])
+    blank = spark.createDataFrame([(i, t) for i, t in enumerate([None, "", " \t"] * 5)], "doc_id long, text string")
+    assert {(r.n_tokens, r.n_known) for r in likelihood.score_texts(blank, likelihood.is_held_out(blank.doc_id), [b" w"], common_words).collect()} == {(1, 1)}
+
+
 def test_disguised_words_are_restored(spark):
     """The insults and their spellings are made up for the test."""
     rows = [(i, f"plain words number{i} " + ("you idiot" if i % 3 == 0 else "you friend"), int(i % 3 == 0)) for i in range(300)]
@@ -248,6 +266,16 @@ def test_names_and_phone_numbers_of_many_forms_are_replaced(spark):
         assert new[i] != old and re.sub(r"\d", "0", new[i]) == re.sub(r"\d", "0", old)
 
 
+def test_names_are_replaced_again_without_a_title(spark):
+    """The names are made up for the test."""
+    texts = ["John Smith? Mr John Smith called. John Smith was late, Smith's car broke; Smithson and the smith saw John.", "Smith and John are free here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").collect()}
+    given, family = re.search(r"Mr (\w+) (\w+) called", new[0]).groups()
+    assert {given, family}.isdisjoint({"John", "Smith"}) and new[1] == texts[1]
+    assert new[0] == re.sub(r"\bJohn\b", given, re.sub(r"\bSmith\b", family, texts[0]))
+
+
 def test_rollup_counts_each_batch_once(spark):
     counts = spark.createDataFrame([(1, "a", None, "v1", 5), (2, "a", None, "v1", 7)], "doc_id long, source string, lang string, tokenizer string, tokens long")
     rollup = token_rollup.TokenRollup(spark, run_dir(spark, "rollup-test"))
