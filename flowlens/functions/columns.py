@@ -118,3 +118,10 @@ def percent_text(v: Column) -> Column:
         .otherwise(F.lpad(frac.cast("string"), 2, "0"))
     )
     return F.concat(whole.cast("string"), F.lit("."), frac_text)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one plain time to another, whatever the session's time zone."""
+    gap = end - start
+    units = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(unit), gap).cast("double") * seconds for unit, seconds in units.items()), F.lit(0.0))

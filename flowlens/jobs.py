@@ -4,8 +4,8 @@ Each job takes a session and the folder holding the input tables
 (``<folder>/<table>.parquet``) and returns its result as a DataFrame. Jobs
 that land tables, models or streaming progress write below the shared folder
 named by ``spark.checkpoint.dir`` (see :mod:`flowlens.session`), in a
-subfolder tied to the input folder, so a rerun replaces or resumes its own
-output.
+subfolder tied to the input folder: batch runs each in a new one, while streams
+resume and trained models are used again.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ from flowlens import config
 from flowlens.operators import alerts as A
 from flowlens.operators import alignment as AL
 from flowlens.operators import approx as AP
+from flowlens.operators import attack_runs as AR
 from flowlens.operators import encoding as E
 from flowlens.operators import features as FT
+from flowlens.operators import incidents as IN
 from flowlens.operators import packets as P
 from flowlens.operators import scaling as SC
 from flowlens.operators import windows as W
 from flowlens.plans import detection as D
+from flowlens.plans import trained as TM
 from flowlens.plans import training as TR
 from flowlens.schema import LINE_KEY, WINDOW_KEY
 from flowlens.session import job_dir, materialize, run_dir
@@ -30,6 +33,7 @@ from flowlens.sinks import gelf
 from flowlens.sources import capture as CAP
 from flowlens.sources import feature_csv as CSV
 from flowlens.sources import manifests as M
+from flowlens.sources import pcapng as NG
 from flowlens.sources import tables as T
 from flowlens.streaming import detection as SD
 from flowlens.streaming import features as SF
@@ -264,6 +268,16 @@ def capture_scan(spark: SparkSession, folder: str) -> DataFrame:
     return CAP.capture_scan(T.capture_files(spark, folder), run_dir(spark, "capture_scan", folder))
 
 
+def capture_scan_protocols(spark: SparkSession, folder: str) -> DataFrame:
+    """The protocol of every packet in the capture files."""
+    return capture_scan(spark, folder).select("capture_id", "frame_no", "protocol")
+
+
+def pcapng_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded packets of every pcapng file, landed as a packet table."""
+    return NG.pcapng_scan(T.read_table(spark, folder, "pcapng_files"), run_dir(spark, "pcapng_scan", folder))
+
+
 def capture_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Window feature rows computed straight from raw capture files."""
     out = run_dir(spark, "capture_scan", folder)
@@ -556,3 +570,32 @@ def train_binary_model(spark: SparkSession, folder: str) -> DataFrame:
     return TR.train_binary(
         T.feature_csv(spark, folder), T.threat_classes(spark, folder), run_dir(spark, "binary_model", folder)
     )
+
+
+def score_with_trained_models(spark: SparkSession, folder: str) -> DataFrame:
+    """New windows and held-out labelled rows scored with models trained on the labelled rows, once."""
+    store = job_dir(spark, "trained_models", folder)
+    run = run_dir(spark, "trained_models", folder).removeprefix(f"{store}/")
+    manifests, classes = T.model_manifests(spark, folder), T.threat_classes(spark, folder)
+    return TM.score_with_trained(_windows(spark, folder, reused=True), _rows(spark, folder), manifests, classes, store, run)
+
+
+# --- staged attacks and incidents ------------------------------------------------
+
+
+def label_attack_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows labelled by the lab's log of staged attacks, also written as labelled CSV files."""
+    windows = _windows(spark, folder, reused=True)
+    labelled = AR.label_windows(windows, T.read_table(spark, folder, "attack_runs"))
+    AR.write_labelled_csv(labelled, run_dir(spark, "labelled_csv", folder))
+    return labelled
+
+
+def staged_attack_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every staged attack, whether and how soon the detector flagged it and named its class."""
+    return AR.report_runs(T.read_table(spark, folder, "attack_runs"), materialize(score_windows(spark, folder)))
+
+
+def threat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken series of attack windows with their leading class and busiest source."""
+    return IN.threat_incidents(materialize(score_windows(spark, folder)), T.packet_log(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens import config
 from flowlens.functions import columns as C
-from flowlens.schema import PACKET_COLUMNS, PACKET_KEY
+from flowlens.schema import PACKET_KEY, PACKET_SCHEMA
 
 
 def distinct_packets(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -89,7 +89,8 @@ def write_packet_table(packets: DataFrame, path: str) -> None:
 
 
 def read_packet_table(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PACKET_COLUMNS)
+    """A landed packet table; one without packets is read too."""
+    return spark.read.schema(PACKET_SCHEMA).parquet(path).select(*PACKET_SCHEMA.names)
 
 
 def pair_keys(packets: DataFrame) -> DataFrame:

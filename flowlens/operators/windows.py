@@ -51,20 +51,20 @@ def window_grid(
     then has none. Captures with fewer than ``least_windows`` rows are left
     out, which takes one row per non-empty window.
 
-    The series is laid out by days first and spread over tasks before each day
-    gets its windows, so that a packet with a time far off doesn't put millions
-    of windows into one row.
+    The series is laid out in stretches of whole windows first, of about a day, and
+    spread over tasks before each stretch gets its windows, so that a packet with a
+    time far off doesn't put millions of windows into one row.
     """
     step = C.interval_seconds(seconds)
     bounds = capture_bounds(windows).filter(F.col("n_rows") >= least_windows)
     start, stop = F.col("first_window"), F.col("last_window")
     if interior:
         start, stop = start + step, stop - step
-    day = F.expr("INTERVAL 1 DAY")
-    days = bounds.select("capture_id", start.alias("start"), stop.alias("stop")).filter("start <= stop")
-    days = days.select("capture_id", "stop", F.explode(F.sequence("start", "stop", day)).alias("start"))
-    days = days.repartition("capture_id", "start").withColumn("day_stop", F.least("stop", F.col("start") + day - step))
-    return days.select("capture_id", F.explode(F.sequence("start", "day_stop", step)).alias("window_start"))
+    stretch = C.interval_seconds(max(1, 86_400 // seconds) * seconds)
+    parts = bounds.select("capture_id", start.alias("start"), stop.alias("stop")).filter("start <= stop")
+    parts = parts.select("capture_id", "stop", F.explode(F.sequence("start", "stop", stretch)).alias("start"))
+    parts = parts.repartition("capture_id", "start").withColumn("part_stop", F.least("stop", F.col("start") + stretch - step))
+    return parts.select("capture_id", F.explode(F.sequence("start", "part_stop", step)).alias("window_start"))
 
 
 def gap_filled_counts(packets: DataFrame, seconds: int = config.WINDOW_SECONDS, interior: bool = False) -> DataFrame:

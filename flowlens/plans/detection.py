@@ -292,7 +292,8 @@ def detect_in_packets(
     inputs = model_inputs(windows, rows, names)
     detected = alerts(score_inputs(inputs, names, models), classes).select(*DETECTION_COLUMNS)
     detected.hint("rebalance", "capture_id").write.partitionBy("capture_id").parquet(out.alerts)
-    written = spark.read.parquet(out.alerts).select(*DETECTION_COLUMNS)
+    # With its own schema, a run without windows reads as an empty table, and capture ids stay text.
+    written = spark.read.schema(detected.schema).parquet(out.alerts).select(*DETECTION_COLUMNS)
 
     records = A.gelf_records(written)
     records.select("capture_id", A.gelf_json(records).alias("value")).hint("rebalance", "capture_id").write.partitionBy(

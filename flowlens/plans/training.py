@@ -54,9 +54,17 @@ def input_names(lines: DataFrame) -> list[str]:
     return sorted(r.feature for r in matrix.select("feature").distinct().collect())
 
 
-def _fit(train: DataFrame, label: str, family: str, path: str, names: list[str]):
+def fit_classifier(train: DataFrame, label: str, family: str):
+    """A logistic regression of `label` on `features`, as a pipeline."""
     lr = LogisticRegression(featuresCol="features", labelCol=label, family=family, maxIter=200, regParam=1e-4)
     model = Pipeline(stages=[lr]).fit(train)
+    if model.stages[0].numClasses > len(config.CLASS_LABELS):
+        raise ValueError(f"the rows have {model.stages[0].numClasses} classes; the labels name {len(config.CLASS_LABELS)}")
+    return model
+
+
+def _fit(train: DataFrame, label: str, family: str, path: str, names: list[str]):
+    model = fit_classifier(train, label, family)
     model.write().save(path)
     spark = train.sparkSession
     spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.parquet(

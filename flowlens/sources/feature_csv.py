@@ -36,7 +36,8 @@ def _classified(lines: DataFrame) -> DataFrame:
     number_ok = F.forall(
         F.slice(fields, 3, len(FEATURES)), lambda v: (v == "") | v.rlike(_DECIMAL)
     )
-    ts = F.try_to_timestamp(F.get(fields, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # A plain time, whatever the session's time zone.
+    ts = F.get(fields, 1).try_cast("timestamp_ntz")
     valid = (
         (F.size(fields) == FIELD_COUNT)
         & F.get(fields, 0).rlike(_INTEGER)
@@ -69,7 +70,7 @@ def _typed(classified: DataFrame) -> DataFrame:
     return classified.select(
         *LINE_KEY,
         field(0).try_cast("bigint").alias("row_index"),
-        F.col("parsed_ts").cast("timestamp_ntz").alias("Date"),
+        F.col("parsed_ts").alias("Date"),
         *numbers,
         *lists,
         strip_space(field(37)).alias("class"),

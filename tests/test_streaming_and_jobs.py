@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from compare import spark_rows
 from flowlens import config, jobs
+from flowlens.config import FeatureOptions
 from flowlens.operators import features as FT
 from flowlens.plans import detection as D
 from flowlens.sinks import gelf
@@ -230,16 +231,18 @@ def test_trained_models_score_windows(spark, sf001):
         assert r.predicted_class_1 in config.CLASS_LABELS and 0 <= r.binary_score <= 1
 
 
-def test_detection_from_captures_scores_every_capture_window(spark, sf0001):
+@pytest.mark.parametrize("seconds", [2, 30])
+def test_detection_from_captures_scores_every_capture_window(spark, sf0001, seconds):
+    """Short captures have no whole window of 30 seconds, and then no alert."""
     from flowlens.sources import capture as CAP
 
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "run")
     lines, manifests = T.feature_csv(spark, sf0001), T.model_manifests(spark, sf0001)
     alerts = D.detect_threats_in_captures(
-        T.capture_files(spark, sf0001), lines, manifests, T.threat_classes(spark, sf0001), out
+        T.capture_files(spark, sf0001), lines, manifests, T.threat_classes(spark, sf0001), out, window_seconds=seconds
     ).collect()
     packets = CAP.as_packet_table(CAP.landed_packets(spark, os.path.join(out, "captures")))
-    scored = D.score_windows(packets, lines, manifests).collect()
+    scored = D.score_windows(packets, lines, manifests, opts=FeatureOptions(window_seconds=seconds)).collect()
 
     def view(rows):
         return {
@@ -247,6 +250,6 @@ def test_detection_from_captures_scores_every_capture_window(spark, sf0001):
             for r in rows
         }
 
-    assert len(alerts) == len(view(alerts)) > 0
+    assert len(alerts) == len(view(alerts)) and (len(alerts) > 0 or seconds == 30)
     assert view(alerts) == view(scored)
     assert len(spark.read.text(os.path.join(out, "alert_log")).collect()) == 2 * len(alerts)
