@@ -13,7 +13,6 @@ from pyspark.errors import AnalysisException
 
 from compare import spark_rows
 from flowlens import config, jobs
-from flowlens.config import FeatureOptions
 from flowlens.operators import features as FT
 from flowlens.plans import detection as D
 from flowlens.sinks import gelf
@@ -231,18 +230,19 @@ def test_trained_models_score_windows(spark, sf001):
         assert r.predicted_class_1 in config.CLASS_LABELS and 0 <= r.binary_score <= 1
 
 
-@pytest.mark.parametrize("seconds", [2, 30])
-def test_detection_from_captures_scores_every_capture_window(spark, sf0001, seconds):
-    """Short captures have no whole window of 30 seconds, and then no alert."""
+@pytest.mark.parametrize("tables", ["sf0001", "sf001"])
+def test_detection_from_captures_scores_every_capture_window(spark, request, tables):
+    """The captures of the smaller tables are too short for a whole window, and then there is no alert."""
     from flowlens.sources import capture as CAP
 
+    folder = request.getfixturevalue(tables)
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "run")
-    lines, manifests = T.feature_csv(spark, sf0001), T.model_manifests(spark, sf0001)
+    lines, manifests = T.feature_csv(spark, folder), T.model_manifests(spark, folder)
     alerts = D.detect_threats_in_captures(
-        T.capture_files(spark, sf0001), lines, manifests, T.threat_classes(spark, sf0001), out, window_seconds=seconds
+        T.capture_files(spark, folder), lines, manifests, T.threat_classes(spark, folder), out
     ).collect()
     packets = CAP.as_packet_table(CAP.landed_packets(spark, os.path.join(out, "captures")))
-    scored = D.score_windows(packets, lines, manifests, opts=FeatureOptions(window_seconds=seconds)).collect()
+    scored = D.score_windows(packets, lines, manifests).collect()
 
     def view(rows):
         return {
@@ -250,6 +250,6 @@ def test_detection_from_captures_scores_every_capture_window(spark, sf0001, seco
             for r in rows
         }
 
-    assert len(alerts) == len(view(alerts)) and (len(alerts) > 0 or seconds == 30)
+    assert len(alerts) == len(view(alerts)) and (len(alerts) > 0) == (tables == "sf001")
     assert view(alerts) == view(scored)
     assert len(spark.read.text(os.path.join(out, "alert_log")).collect()) == 2 * len(alerts)
