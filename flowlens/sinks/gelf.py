@@ -1,8 +1,7 @@
 """Alert log records in GELF 1.1 form: JSON lines, and optional delivery.
 
 Each window gives two debug-level records, one per detection module. Records
-are written as JSON lines partitioned by capture (replacing a capture's
-records on rerun), and can additionally be delivered to a GELF TCP input with
+are written as JSON lines partitioned by capture (each run in a new folder), and can additionally be delivered to a GELF TCP input with
 one connection per partition; delivery runs on the executors, not the
 driver.
 """
