@@ -25,6 +25,7 @@ from flowlens.operators import packets as P
 from flowlens.operators import scaling as SC
 from flowlens.operators import windows as W
 from flowlens.plans import detection as D
+from flowlens.plans import ledger as LG
 from flowlens.plans import trained as TM
 from flowlens.plans import training as TR
 from flowlens.schema import LINE_KEY, WINDOW_KEY
@@ -535,6 +536,17 @@ def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     return gelf.records(alerts)
 
 
+def alert_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of all captures not yet processed, each capture committed once; the ledger after the run."""
+    return LG.detect_once(
+        T.frames(spark, folder),
+        T.feature_csv(spark, folder),
+        T.model_manifests(spark, folder),
+        T.threat_classes(spark, folder),
+        job_dir(spark, "alert_ledger", folder),
+    )
+
+
 # --- streaming -------------------------------------------------------------------
 
 

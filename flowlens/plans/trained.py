@@ -22,6 +22,7 @@ from flowlens.operators.joins import broadcast_if_small
 from flowlens.plans import detection as D
 from flowlens.plans.training import HOLDOUT_EVERY, fit_classifier
 from flowlens.schema import LINE_KEY, WINDOW_KEY
+from flowlens.session import finished_writes
 
 NAMES = ("multiclass", "binary")
 
@@ -63,9 +64,7 @@ def train(known: DataFrame, manifests: D.Manifests, path: str) -> None:
 
 def load(spark: SparkSession, store: str) -> TrainedModels | None:
     """The latest complete version of a store, if there is one."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/*/inputs/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    versions = sorted(str(f.getPath().getParent().getParent().toString()) for f in found or [])
+    versions = [path.removesuffix("/inputs") for path in finished_writes(spark, f"{store}/*/inputs")]
     if not versions:
         return None
     path = versions[-1]

@@ -81,3 +81,10 @@ def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{job_dir(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write finished, by name; those of stopped writes are left out."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or [])
