@@ -32,6 +32,7 @@ from flowlens.schema import LINE_KEY, WINDOW_KEY
 from flowlens.session import job_dir, materialize, run_dir
 from flowlens.sinks import gelf
 from flowlens.sources import capture as CAP
+from flowlens.sources import capture_pieces as PC
 from flowlens.sources import feature_csv as CSV
 from flowlens.sources import manifests as M
 from flowlens.sources import pcapng as NG
@@ -287,6 +288,11 @@ def capture_window_features(spark: SparkSession, folder: str) -> DataFrame:
     return FT.window_features(packets, config.FeatureOptions(packets_unique=True))
 
 
+def capture_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where in each capture file the packets of each second lie."""
+    return PC.capture_index(T.capture_files(spark, folder))
+
+
 def capture_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Format, header fields, record counts and status of every capture file."""
     return CAP.audit_captures(T.capture_files(spark, folder))
