@@ -18,6 +18,7 @@ from flowlens.operators import alerts as A
 from flowlens.operators import alignment as AL
 from flowlens.operators import approx as AP
 from flowlens.operators import attack_runs as AR
+from flowlens.operators import conversations as HC
 from flowlens.operators import encoding as E
 from flowlens.operators import features as FT
 from flowlens.operators import incidents as IN
@@ -598,6 +599,11 @@ def score_with_trained_models(spark: SparkSession, folder: str) -> DataFrame:
     return TM.score_with_trained(_windows(spark, folder, reused=True), _rows(spark, folder), manifests, classes, store, run)
 
 
+def host_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Who talked with whom, when and how much, to follow up an alert."""
+    return HC.host_conversations(T.packet_log(spark, folder))
+
+
 # --- staged attacks and incidents ------------------------------------------------
 
 

@@ -59,3 +59,18 @@ SKIP_FIRST_PACKET_SQL = f"""SELECT * FROM ({_DISTINCT}) d
 WHERE frame_no > (SELECT min(frame_no) FROM packet_log f WHERE f.capture_id = d.capture_id)"""
 
 PACKET_PREVIEW_SQL = f"SELECT * FROM ({_DISTINCT}) d ORDER BY capture_id, frame_no LIMIT 10"
+
+HOST_CONVERSATIONS_SQL = f"""WITH sent AS (
+  SELECT *, least(src_address, dst_address) AS low, greatest(src_address, dst_address) AS high FROM ({_DISTINCT}) d),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER t <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM sent WINDOW t AS (PARTITION BY capture_id, low, high ORDER BY ts, frame_no)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY capture_id, low, high ORDER BY ts, frame_no) AS no FROM marked),
+opened AS (
+  SELECT *, first_value(src_address) OVER c AS opener, first_value(dst_address) OVER c AS peer
+  FROM numbered WINDOW c AS (PARTITION BY capture_id, low, high, no ORDER BY ts, frame_no))
+SELECT capture_id, opener, peer, min(ts) AS started, max(ts) AS ended, count(*) AS packets, sum(length)::BIGINT AS bytes,
+  count(*) FILTER (src_address = opener) AS opener_packets, (sum(length) FILTER (src_address = opener))::BIGINT AS opener_bytes,
+  count(DISTINCT dst_port) FILTER (src_address = opener) AS peer_ports, list_sort(list(DISTINCT protocol)) AS protocols
+FROM opened GROUP BY capture_id, low, high, no, opener, peer"""

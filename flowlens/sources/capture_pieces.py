@@ -10,18 +10,16 @@ reading the file from its start, wherever it is cut.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import broadcast_if_small
-from flowlens.session import materialize
+from flowlens.session import filesystem, materialize
 from flowlens.sources import capture as CAP
 
 PIECE_BYTES = 64 << 20
@@ -43,12 +41,6 @@ WALK_ARROW = pa.schema(
 )
 
 
-def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path as Spark names it, and the path within."""
-    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/(?!/)", "file:///", uri))
-    return fs.FileSystem.from_uri(uri)
-
-
 def in_table(files: DataFrame) -> Reader:
     """Reads files whose whole content is a value in a table. Pieces of large files are spread over tasks."""
 

@@ -43,6 +43,7 @@ CASES = [
     (jobs.unusual_http_method, PS.UNUSUAL_HTTP_METHOD_SQL),
     (jobs.skip_first_packet, PS.SKIP_FIRST_PACKET_SQL),
     (jobs.packet_preview, PS.PACKET_PREVIEW_SQL),
+    (jobs.host_conversations, PS.HOST_CONVERSATIONS_SQL),
     (jobs.manifest_parse, MS.MANIFEST_PARSE_SQL),
     (jobs.normalize_feature_names, MS.NORMALIZE_FEATURE_NAMES_SQL),
 ]
