@@ -20,11 +20,10 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.session import materialize, run_dir
+from flowlens.session import filesystem, materialize, run_dir
 
 CHUNK = 256 << 10
 #: Compressed bytes after which a task begins another archive.
@@ -86,7 +85,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     """Write chunk rows as gzipped archives, one member per record; return the committed manifest (path, records)."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem(folder)
         store.create_dir(root, recursive=True)
         out, path, records, left, member, digest = None, "", 0, 0, None, None
 
@@ -201,7 +200,7 @@ def read_archives(manifest: DataFrame, folder: str, with_data: bool = True, chun
     )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = filesystem(folder)
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
             with store.open_input_stream(path) as raw:
                 rows, size = [], 0
