@@ -47,7 +47,7 @@ BROADCAST_ROWS = 1_000_000
 #: meets another one by chance; that adds pairs to compare and loses none.
 SPARE_BITS = 8
 #: 64-bit words of the sketch that rules out dissimilar pairs before their texts are moved.
-SKETCH_WORDS = 16
+SKETCH_WORDS = 8
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 
 
