@@ -9,6 +9,8 @@ share as many more grams before a pair is compared. m is chosen by estimated cos
 Equal sets are one class from the start, and one text stands for each. Within a group
 of near copies, most documents are linked through a few leaders; then only pairs that no
 chain of links joins yet are compared, so a large group doesn't cost all of its pairs.
+Grams of one passage mostly occur in the same documents. They are joined as one, so a pair
+is met once for each shared passage and not once for each of its words.
 Grams that are left to one group take no part in later turns, and only texts of
 compared pairs are moved.
 """
@@ -47,7 +49,7 @@ BROADCAST_ROWS = 1_000_000
 #: meets another one by chance; that adds pairs to compare and loses none.
 SPARE_BITS = 8
 #: 64-bit words of the sketch that rules out dissimilar pairs before their texts are moved.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -83,26 +85,23 @@ def set_id(grams_of: np.ndarray) -> int | None:
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap of each set, as rows of 64-bit words: each gram sets one bit."""
-    size = SKETCH_WORDS * 64
-    bits = np.zeros((len(sets), size), np.uint8)
+    """A bitmap of each set, as rows of 64-bit words: each gram turns one bit over."""
+    bits = np.zeros(len(sets) * SKETCH_WORDS, np.uint64)
+    all_grams = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    bits[row, (np.concatenate(sets) % np.uint64(size)).astype(np.int64)] = 1
-    return np.packbits(bits, axis=1).view(np.int64)
+    word = (all_grams >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    np.bitwise_xor.at(bits, row * SKETCH_WORDS + word.astype(np.int64), np.uint64(1) << (all_grams & np.uint64(63)))
+    return bits.view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
-def _one_sided() -> tuple[Column, Column]:
-    """How many bits of the sketches only x has, and only y. Each stands for a gram that the other set lacks."""
-    x, y = ([F.col(f"{side}.{c}") for c in SKETCH] for side in "xy")
-    only = [sum((F.bit_count(p.bitwiseAND(F.bitwise_not(q))) for p, q in zip(*pair)), F.lit(0)) for pair in ((x, y), (y, x))]
-    return only[0], only[1]
+def _unlike() -> Column:
+    """How many bits differ between the sketches of x and y. Each stands for a gram that one of the sets lacks."""
+    return sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
 
 
 def _not_ruled_out(percent: int) -> Column:
-    """Whether the sketches of x and y allow them to be similar."""
-    only_x, only_y = _one_sided()
-    both = F.least(F.col("x.size") - only_x, F.col("y.size") - only_y)
-    return both * 100 >= (F.col("x.size") + F.col("y.size") - both) * percent
+    """Whether the sketches of x and y allow them to be similar: similar sets lack few of each other's grams."""
+    return _unlike() * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
 
 
 def frequent_grams(texts: DataFrame, n: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +194,17 @@ def shared_grams(found: DataFrame) -> DataFrame:
     return found.select("gram", "set_id", F.shiftright("about", 32).cast("int").alias("size"), place.cast("int").alias("place"), matches.cast("int").alias("matches"))
 
 
+def shared_passages(shared: DataFrame) -> DataFrame:
+    """The same rows with all grams that occur in the same sets as one; `weight` says how many they are.
+
+    `place` is that of the first gram, so that no pair that any of them finds is lost.
+    """
+    sharers = F.xxhash64(F.bit_xor(F.xxhash64("set_id")), F.min("set_id"), F.max("set_id")).alias("passage")
+    by_gram = shared.groupBy("gram").agg(sharers, (F.min("set_id") != F.max("set_id")).alias("several"))
+    rows = shared.join(by_gram.filter("several").drop("several"), "gram").groupBy(F.col("passage").alias("gram"), "set_id")
+    return rows.agg(F.min("size").alias("size"), F.min("place").alias("place"), F.min("matches").alias("matches"), F.count("*").alias("weight"))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough. Only texts in pairs are moved, to their partner b."""
 
@@ -256,8 +266,7 @@ def similar_sets(shared: DataFrame, sketches: DataFrame, texts: DataFrame, n: in
         pairs = both.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
         for name, side in (("a", "x"), ("b", "y")):
             pairs = pairs.join(sketches.select(F.col("set_id").alias(name), F.struct("size", *SKETCH).alias(side)), name)
-        unlike = sum(_one_sided(), F.lit(0)).alias("unlike")
-        pairs = pairs.filter(_not_ruled_out(percent)).select("a", "b", unlike).groupBy("a")
+        pairs = pairs.filter(_not_ruled_out(percent)).select("a", "b", _unlike().alias("unlike")).groupBy("a")
         pairs = scratch.write(pairs.agg(F.min_by("b", F.struct("unlike", "b")).alias("b")))
         links = _similar(pairs, texts, n, percent, scratch)
         linked = links.count() / max(1, pairs.count())
@@ -271,7 +280,7 @@ def similar_sets(shared: DataFrame, sketches: DataFrame, texts: DataFrame, n: in
     different = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component"))
     pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & different & _may_be_similar(percent) & _not_ruled_out(percent))
     pairs = pairs.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("found"), F.min(F.least("x.matches", "y.matches")).alias("needed")).filter("found >= needed")
+    pairs = pairs.agg(F.sum(F.greatest("x.weight", "y.weight")).alias("found"), F.min(F.least("x.matches", "y.matches")).alias("needed")).filter("found >= needed")
     pairs = scratch.write(pairs.select("a", "b"))
     groups = _joined(groups, _similar(pairs, texts, n, percent, scratch), scratch)
     scratch.remove(still_open, members, pairs)
@@ -324,7 +333,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     infos = scratch.write(infos.mapInArrow(describe, schema))
     texts = _one_text_each(docs, infos, scratch)
     bits = min(64, max(16, int(infos.agg(F.sum("n_shingles")).first()[0] or 0).bit_length() + SPARE_BITS))
-    shared = scratch.write(shared_grams(prefixes(texts, n, percent, bits, frequent_grams(texts, n, scratch))))
+    by_gram = scratch.write(shared_grams(prefixes(texts, n, percent, bits, frequent_grams(texts, n, scratch))))
+    shared = scratch.write(shared_passages(by_gram))
+    scratch.remove(by_gram)
     sketches = infos.filter("set_id is not null").select("set_id", F.col("n_shingles").cast("int").alias("size"), *SKETCH)
     sketches = scratch.write(sketches.dropDuplicates(["set_id"]))
     groups = similar_sets(shared, sketches, texts, n, percent, scratch)
