@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and reference SQL run in DuckDB."""
+"""Row comparison between a Spark result and reference SQL run in DuckDB, and the fixed-weight models in NumPy."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 
 TABLES = ("packet_log", "frames", "capture_files", "feature_csv", "model_manifests", "threat_classes")
 
@@ -58,3 +59,13 @@ def assert_same(df, folder: str, sql: str) -> int:
             f"{len(got)} rows from Spark, {len(want)} from SQL\nonly in Spark: {extra}\nonly in SQL: {missing}"
         )
     return len(got)
+
+
+def stand_in(x, classes):
+    """Scores of the fixed-weight model for one input vector."""
+    w = np.array([[(((7 * i + 3 * c) % 11) - 5) / 10 for c in range(classes)] for i in range(len(x))])
+    z = np.asarray(x, dtype=np.float64) @ w
+    if classes == 1:
+        return 1 / (1 + np.exp(-z))
+    e = np.exp(z)
+    return e / e.sum()

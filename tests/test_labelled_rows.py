@@ -4,10 +4,12 @@ import csv
 import math
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from compare import stand_in
 
-from flowlens import jobs
+from flowlens import config, jobs
 from flowlens.operators import encoding as E
 from flowlens.operators import scaling as SC
 from flowlens.schema import FEATURES, SLOTS
@@ -189,3 +191,69 @@ def test_one_hot_over_manifest_vocabulary(spark, sf001):
     for r in hot[:500]:
         slot, value = E.split_one_hot_name(r.feature)
         assert r.value == int(by_window[(r.capture_id, r.window_start)][slot] == value)
+
+
+def test_labels_get_their_class_index(spark, folder):
+    valid, _ = python_scan(folder)
+    index = {r["label"]: r["class_index"] for r in pq.read_table(f"{folder}/threat_classes.parquet").to_pylist()}
+    got = {(r.source_file, r.line_no): (r.label, r.class_index) for r in jobs.feature_label_split(spark, folder).collect()}
+    assert got == {key: (f[37].strip(), index.get(f[37].strip())) for key, f in valid.items()}
+
+
+def _python_vectors(folder):
+    """Each labelled row's model inputs, scaled over all labelled rows, in the order of each manifest."""
+    valid, _ = python_scan(folder)
+    matrix = {k: v if v is not None and not math.isnan(v) else 0.0 for k, v in _python_matrix(valid).items()}
+    out = {}
+    for manifest in pq.read_table(f"{folder}/model_manifests.parquet").to_pylist():
+        names = [line.strip().replace("'", "") for line in manifest["content"].split("\n") if line.strip()]
+        for key in valid:
+            out[(*key, manifest["name"])] = []
+        for name in (n for n in names if n != config.LABEL_NAME):
+            column = {key: matrix.get((*key, name), 0.0) for key in valid}
+            lo, hi = min(column.values()), max(column.values())
+            for key, x in column.items():
+                out[(*key, manifest["name"])].append(0.0 if hi == lo else (x - lo) / (hi - lo))
+    return out
+
+
+def test_vectors_and_scores_of_labelled_rows(spark, folder):
+    want = _python_vectors(folder)
+    got = {(r.source_file, r.line_no, r.name): r.vector for r in jobs.feature_vector(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, vector in want.items():
+        assert got[key] == pytest.approx(vector, abs=1e-6)
+
+    scored = jobs.score_labelled(spark, folder).collect()
+    assert {(r.source_file, r.line_no) for r in scored} == {key[:2] for key in want}
+    for r in scored:
+        multiclass, binary = (got[r.source_file, r.line_no, name] for name in ("multiclass", "binary"))
+        rounded = [float(np.rint(p * 100) / 100) for p in stand_in(multiclass, 7)]
+        first, second = sorted(range(7), key=lambda i: (-rounded[i], i))[:2]
+        assert (r.predicted_class_1, r.predicted_class_2) == (config.CLASS_LABELS[first], config.CLASS_LABELS[second])
+        assert (r.max_pred_val, r.second_pred_val) == (rounded[first], rounded[second])
+        assert r.binary_score == pytest.approx(stand_in(binary, 1)[0], rel=1e-9)
+
+
+def test_union_appends_windows_by_column_name(spark, folder):
+    valid, _ = python_scan(folder)
+    training = _python_matrix(valid)
+    windows = {}
+    for w in jobs.window_features(spark, folder).collect():
+        lists = [((w[c] or []) + [""] * 5)[:5] for c in ("Top_5_protocols", "Top_5_internal_protocols")]
+        windows[w.capture_id, w.window_start] = w, dict(zip(SLOTS, lists[0] + lists[1]))
+    seen = {f"{s}_{v}" for _, slots in windows.values() for s, v in slots.items()}
+    known = {name for _, _, name in training if name not in FEATURES}
+    want = {(True, *key): value for key, value in training.items()}
+    want |= {(True, *key, name): None for key in valid for name in seen - known}
+    for key, (w, slots) in windows.items():
+        want |= {(False, *key, name): None if w[name] is None else float(w[name]) for name in FEATURES}
+        want |= {(False, *key, name): None for name in known - seen}
+        held = {f"{s}_{v}" for s, v in slots.items()}
+        want |= {(False, *key, name): float(name in held) for name in seen}
+    rows = jobs.union_by_name(spark, folder).collect()
+    got = {(r.is_training, *((r.source_file, r.line_no) if r.is_training else (r.capture_id, r.window_start)), r.feature): r.value for r in rows}
+    assert len(got) == len(rows)
+    assert got.keys() == want.keys()
+    assert {k for k, v in got.items() if v is None} == {k for k, v in want.items() if v is None}
+    assert all(math.isclose(v, want[k], rel_tol=1e-12) for k, v in got.items() if v is not None)

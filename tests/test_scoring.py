@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from compare import stand_in
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,15 +15,6 @@ from flowlens.operators import scoring as S
 from flowlens.operators.alerts import binary_message, class_message
 
 
-def stand_in(x, classes):
-    w = np.array([[(((7 * i + 3 * c) % 11) - 5) / 10 for c in range(classes)] for i in range(len(x))])
-    z = np.asarray(x, dtype=np.float64) @ w
-    if classes == 1:
-        return 1 / (1 + np.exp(-z))
-    e = np.exp(z)
-    return e / e.sum()
-
-
 def test_scores_match_numpy(spark, sf001):
     inputs = {(r.capture_id, r.window_start): r for r in jobs.model_inputs(spark, sf001).collect()}
     scored = jobs.score_windows(spark, sf001).collect()
