@@ -71,6 +71,20 @@ def test_stream_emits_closed_windows_once(spark, sf001):
     assert emitted.count() == emitted.select("capture_id", "window_start").distinct().count() > 0
 
 
+def _batches(out: str) -> int:
+    return len(glob.glob(os.path.join(out, "checkpoint", "commits", "[0-9]*")))
+
+
+def test_detection_reads_small_files_in_one_batch(spark, sf0001):
+    from flowlens.streaming import detection as SD
+
+    feed, out = _split_feed(sf0001, 6), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = [T.feature_csv(spark, sf0001), T.model_manifests(spark, sf0001), T.threat_classes(spark, sf0001)]
+    SD.run_detection_stream(spark, feed, *tables, out)
+    # the second batch only closes windows
+    assert 1 <= _batches(out) <= 2
+
+
 def test_streams_read_a_table_of_part_files(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("feature_csv", "model_manifests", "threat_classes"):
