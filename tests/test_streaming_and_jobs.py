@@ -85,6 +85,12 @@ def test_detection_reads_small_files_in_one_batch(spark, sf0001):
     assert 1 <= _batches(out) <= 2
 
 
+def test_volumes_read_small_files_in_one_batch(spark, sf0001):
+    feed, out = _split_feed(sf0001, 6), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SF.run_window_volumes(spark, feed, out)
+    assert 1 <= _batches(out) <= 2
+
+
 def test_streams_read_a_table_of_part_files(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("feature_csv", "model_manifests", "threat_classes"):
