@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlens.operators import features as FT
+from flowlens.operators import packets as P
 from flowlens.schema import COUNT_FEATURES, FEATURES, PACKET_SCHEMA
 from flowlens.sources import tables as T
 
@@ -177,3 +178,9 @@ def test_no_row_at_a_time_python(spark, sf0001):
     for name in READ_ONLY_JOBS:
         plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan, name
+
+
+def test_tasks_hold_a_bounded_number_of_frames(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(P, "TASK_PACKETS", 50)
+    frames = T.frames(spark, sf0001)
+    assert P.packet_table(frames).rdd.getNumPartitions() >= frames.count() / 50
