@@ -184,3 +184,9 @@ def test_tasks_hold_a_bounded_number_of_frames(spark, sf0001, monkeypatch):
     monkeypatch.setattr(P, "TASK_PACKETS", 50)
     frames = T.frames(spark, sf0001)
     assert P.packet_table(frames).rdd.getNumPartitions() >= frames.count() / 50
+
+
+def test_tasks_hold_a_bounded_number_of_packets(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(P, "TASK_PACKETS", 50)
+    packets = T.packet_log(spark, sf0001)
+    assert FT.window_flows(packets).rdd.getNumPartitions() >= packets.count() / 50
